@@ -20,17 +20,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapdelta.functions.columns import DAY, DELETE, HASH, INSERT, KEY_STRUCT, OPERATION, UPDATE
+from snapdelta.functions.columns import DAY, DELETE, HASH, INSERT, KEY_STRUCT, OPERATION, UPDATE, payload_of
 from snapdelta.functions.fingerprint import STRICT, with_fingerprint
 from snapdelta.operators.dedup import smallest_per_group, with_key
 from snapdelta.sources.tables import day_literal
 
 OPERATIONS = (DELETE, INSERT, UPDATE)
 
-# Order of same-day events of one key: the first decides.
+# Order of same-day events of one key: the first decides. Stored digests can
+# collide for different payloads, so the payload columns (ascending names,
+# NULL first) break the remaining ties.
 SAME_DAY_ORDER: tuple[str, ...] = (HASH, OPERATION)
 
 
+def same_day_order(log: DataFrame) -> list[Column]:
+    payload = sorted(payload_of(log.columns))
+    return [F.col(c) for c in SAME_DAY_ORDER] + [F.asc_nulls_first(c) for c in payload]
+
+
 def events_until(log: DataFrame, day: str | dt.date) -> DataFrame:
     """Events with ``day <= D``; the bound is inclusive."""
     return log.where(F.col(DAY) <= day_literal(day))
@@ -43,7 +50,7 @@ def events_before(log: DataFrame, day: str | dt.date) -> DataFrame:
 
 def latest_events_keyed(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key, its event on its latest day (with the key struct)."""
-    return smallest_per_group(with_key(log, keys), [KEY_STRUCT], [F.desc(DAY), *SAME_DAY_ORDER])
+    return smallest_per_group(with_key(log, keys), [KEY_STRUCT], [F.desc(DAY), *same_day_order(log)])
 
 
 def latest_events(log: DataFrame, keys: Sequence[str], until: str | dt.date | None = None) -> DataFrame:
@@ -97,7 +104,7 @@ def breakdown_series(log: DataFrame) -> DataFrame:
 
 def daily_events_keyed(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One deciding event per key and day (with the key struct)."""
-    return smallest_per_group(with_key(log, keys), [KEY_STRUCT, DAY], [F.col(c) for c in SAME_DAY_ORDER])
+    return smallest_per_group(with_key(log, keys), [KEY_STRUCT, DAY], same_day_order(log))
 
 
 def snapshot_sizes(log: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -195,7 +202,7 @@ def integrity_issues(log: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.count_if(op == DELETE).alias("n_delete"),
         F.count_if(op == INSERT).alias("n_insert"),
         F.count_if(op == UPDATE).alias("n_update"),
-        F.min(F.struct(*[F.col(c) for c in SAME_DAY_ORDER])).getField(OPERATION).alias("deciding"),
+        F.min(F.struct(*[F.col(c) for c in SAME_DAY_ORDER], *[F.col(c) for c in sorted(payload_of(log.columns))])).getField(OPERATION).alias("deciding"),
     )
     by_key = Window.partitionBy(KEY_STRUCT).orderBy(DAY)
     prev = F.lag("deciding").over(by_key)

@@ -40,12 +40,15 @@ def snapshot(day_condition: str, fp: str = STRICT_FP) -> str:
 
 LAST_DAY = "dump_day = (SELECT max(dump_day) FROM dump_files)"
 
+# Same-day tie-break of change-log events: stored digest, operation, then payload.
+SAME_DAY_ORDER = "hash_value, operation, " + ", ".join(f"{c} NULLS FIRST" for c in sorted(ADDRESS_PAYLOAD))
+
 
 def replay(day_condition: str = "TRUE") -> str:
     """Change-log state after the events matching ``day_condition`` (payload and stored hash)."""
     return (
         f"SELECT {PAYLOAD}, hash_value FROM (SELECT * FROM change_log WHERE {day_condition} "
-        "QUALIFY row_number() OVER (PARTITION BY cle_interop ORDER BY day DESC, hash_value, operation) = 1) "
+        f"QUALIFY row_number() OVER (PARTITION BY cle_interop ORDER BY day DESC, {SAME_DAY_ORDER}) = 1) "
         "WHERE operation <> 'DELETE'"
     )
 
