@@ -8,7 +8,7 @@ import tempfile
 
 import duckdb
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import Row, SparkSession
 
 TABLES = ("address_dumps", "dump_files", "change_log")
 
@@ -62,6 +62,8 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
+    if isinstance(v, Row):
+        v = v.asDict()
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 9)
     if isinstance(v, (list, tuple)):
