@@ -170,3 +170,22 @@ STALE_DIGEST_EFFECT_SQL = (
     "count(*) FILTER (WHERE fresh_old <> fresh)::BIGINT AS updates_rehashed "
     "FROM o JOIN n ON o.cle_interop IS NOT DISTINCT FROM n.cle_interop"
 )
+_ROW = ", ".join(f"CASE WHEN n.dump_day IS NULL THEN o.{c} ELSE n.{c} END AS {c}" for c in [*ADDRESS_PAYLOAD, "hash_value"])
+INTEGRATE_ALL_DELIVERIES_SQL = (
+    "WITH late AS (SELECT d.*, coalesce((SELECT max(e.dump_day) FROM dump_files e WHERE e.received_at < d.received_at) > d.dump_day, "
+    "false) AS late FROM dump_files d), "
+    "acc AS (SELECT file_id, shard, dump_day FROM late WHERE NOT late "
+    "QUALIFY row_number() OVER (PARTITION BY shard, dump_day ORDER BY received_at DESC, file_id DESC) = 1), "
+    f"s AS (SELECT * FROM (SELECT f.dump_day, {q.PAYLOAD}, {q.STRICT_FP} AS hash_value FROM address_dumps a JOIN acc f USING (file_id)) "
+    "QUALIFY row_number() OVER (PARTITION BY dump_day, cle_interop ORDER BY hash_value) = 1), "
+    f"init AS (SELECT (SELECT max(day) FROM change_log) AS dump_day, {q.PAYLOAD}, {q.STRICT_FP} AS hash_value FROM ({q.replay()})), "
+    "st AS (SELECT * FROM s WHERE dump_day > (SELECT max(day) FROM change_log) UNION ALL SELECT * FROM init), "
+    "c AS (SELECT dump_day, lag(dump_day) OVER (ORDER BY dump_day) AS previous_day FROM (SELECT DISTINCT dump_day FROM st)), "
+    "old AS (SELECT c.dump_day AS day, st.* EXCLUDE (dump_day) FROM st JOIN c ON st.dump_day = c.previous_day), "
+    "new AS (SELECT st.* FROM st JOIN c ON st.dump_day = c.dump_day WHERE c.previous_day IS NOT NULL), "
+    "ch AS (SELECT coalesce(o.day, n.dump_day) AS day, "
+    "CASE WHEN o.day IS NULL THEN 'INSERT' WHEN n.dump_day IS NULL THEN 'DELETE' "
+    "WHEN o.hash_value <> n.hash_value THEN 'UPDATE' END AS operation, "
+    f"{_ROW} FROM old o FULL OUTER JOIN new n ON o.day = n.dump_day AND o.cle_interop IS NOT DISTINCT FROM n.cle_interop) "
+    f"SELECT {q.PAYLOAD}, hash_value, operation, day FROM ch WHERE operation IS NOT NULL"
+)
