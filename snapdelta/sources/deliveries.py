@@ -84,10 +84,19 @@ def latest_files(files: DataFrame, days: Iterable[str | dt.date | None] | None =
     )
 
 
+def day_file_ids(files: DataFrame, day: str | dt.date | None, accepted_only: bool = False) -> list[int]:
+    """Ids of the files making up one day: at most one per shard, so a short list."""
+    return sorted(r[0] for r in latest_files(files, [day], accepted_only).select(FILE_ID).collect())
+
+
 def day_rows(dumps: DataFrame, files: DataFrame, day: str | dt.date | None, accepted_only: bool = False) -> DataFrame:
-    """Delivered rows of one day (``None``: the latest): the newest file of each shard. Keeps ``file_id``."""
-    chosen = latest_files(files, [day], accepted_only).select(FILE_ID)
-    return dumps.join(chosen, FILE_ID, "left_semi")
+    """Delivered rows of one day (``None``: the latest): the newest file of each shard. Keeps ``file_id``.
+
+    The file ids are resolved first (one per shard), so the scan gets an
+    ``In(file_id, ...)`` filter: Parquet skips row groups of other deliveries,
+    and a table partitioned by ``file_id`` reads only the chosen folders.
+    """
+    return dumps.where(F.col(FILE_ID).isin(day_file_ids(files, day, accepted_only)))
 
 
 def all_day_rows(dumps: DataFrame, files: DataFrame, accepted_only: bool = False) -> DataFrame:

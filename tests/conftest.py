@@ -14,10 +14,8 @@ TABLES = ("address_dumps", "dump_files", "change_log")
 
 
 def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
+    """Folder holding the sf0.001, sf0.01, sf0.1 and odd table folders (required)."""
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
