@@ -63,6 +63,18 @@ SHARD = "shard"
 RECEIVED_AT = "received_at"
 
 
+def qcol(name: str, qualifier: str | None = None):
+    """Column reference that is safe for any name, dots and backticks included."""
+    from pyspark.sql import functions as F
+
+    quoted = "`" + name.replace("`", "``") + "`"
+    return F.col(f"{qualifier}.{quoted}" if qualifier else quoted)
+
+
+def qcols(names: Iterable[str]) -> list:
+    return [qcol(n) for n in names]
+
+
 def payload_of(columns: Iterable[str], extra: Iterable[str] = ()) -> list[str]:
     """Columns of a table that are payload: everything but store and delivery metadata."""
     drop = set(RESERVED) | {FILE_ID, KEY_STRUCT} | set(extra)

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from snapdelta.functions.columns import HASH, payload_of
+from snapdelta.functions.columns import HASH, payload_of, qcol
 
 STRICT = "strict"
 CONCAT = "concat"
@@ -57,7 +57,7 @@ def strict_fingerprint(columns: Iterable[str], types: dict[str, T.DataType] | No
     types = types or {}
     pieces = []
     for name in sorted(columns):
-        v = _as_text(F.col(name), types.get(name))
+        v = _as_text(qcol(name), types.get(name))
         pieces.append(F.when(v.isNull(), F.lit("N")).otherwise(F.concat(F.length(v).cast("string"), F.lit(":"), v)))
     if not pieces:
         raise ValueError("a fingerprint needs at least one column")
@@ -67,7 +67,7 @@ def strict_fingerprint(columns: Iterable[str], types: dict[str, T.DataType] | No
 def concat_fingerprint(columns: Iterable[str], types: dict[str, T.DataType] | None = None) -> Column:
     """Legacy SHA-256 of the non-NULL values joined by ``'||'`` in ascending name order."""
     types = types or {}
-    values = [_as_text(F.col(name), types.get(name)) for name in sorted(columns)]
+    values = [_as_text(qcol(name), types.get(name)) for name in sorted(columns)]
     if not values:
         raise ValueError("a fingerprint needs at least one column")
     return F.sha2(F.concat_ws(LEGACY_SEPARATOR, *values), 256)

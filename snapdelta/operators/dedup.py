@@ -18,14 +18,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapdelta.functions.columns import HASH, KEY_STRUCT
+from snapdelta.functions.columns import HASH, KEY_STRUCT, qcol
 
 
 def key_struct(keys: Sequence[str]) -> Column:
     """The key columns packed into one struct; NULL fields compare equal."""
     if not keys:
         raise ValueError("at least one key column is needed")
-    return F.struct(*[F.col(k) for k in keys])
+    return F.struct(*[qcol(k).alias(k) for k in keys])
 
 
 def with_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:

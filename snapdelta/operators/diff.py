@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.observation import Observation
 
-from snapdelta.functions.columns import DELETE, HASH, INSERT, KEY_STRUCT, OPERATION, UPDATE
+from snapdelta.functions.columns import DELETE, HASH, INSERT, KEY_STRUCT, OPERATION, UPDATE, qcol, qcols
 from snapdelta.functions.fingerprint import STRICT, ensure_fingerprint
 from snapdelta.operators.dedup import deduplicate_keyed, with_key
 
@@ -27,11 +27,11 @@ OLD, NEW = "__old", "__new"
 
 
 def _o(c: str) -> Column:
-    return F.col(f"{OLD}.{c}")
+    return qcol(c, OLD)
 
 
 def _n(c: str) -> Column:
-    return F.col(f"{NEW}.{c}")
+    return qcol(c, NEW)
 
 
 def _classify() -> Column:
@@ -113,14 +113,14 @@ def diff(
     already has ``hash_value`` keeps it unless ``rehash`` is set; the two sides
     must then use the same encoding, or every row looks updated.
     """
-    o = deduplicate_keyed(ensure_fingerprint(old.select(*payload, *([HASH] if HASH in old.columns else [])), payload, encoding, rehash), keys)
-    n = deduplicate_keyed(ensure_fingerprint(new.select(*payload, *([HASH] if HASH in new.columns else [])), payload, encoding, rehash), keys)
+    o = deduplicate_keyed(ensure_fingerprint(old.select(*qcols(payload), *([HASH] if HASH in old.columns else [])), payload, encoding, rehash), keys)
+    n = deduplicate_keyed(ensure_fingerprint(new.select(*qcols(payload), *([HASH] if HASH in new.columns else [])), payload, encoding, rehash), keys)
     return diff_keyed(o, n, payload)
 
 
 def keys_of(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Distinct key structs of a table; reads only the key columns."""
-    return with_key(df.select(*keys), keys).select(KEY_STRUCT).distinct()
+    return with_key(df.select(*qcols(keys)), keys).select(KEY_STRUCT).distinct()
 
 
 def only_in(left_keyed: DataFrame, right_keys: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapdelta.functions.columns import DAY, DELETE, HASH, INSERT, KEY_STRUCT, OPERATION, UPDATE, payload_of
+from snapdelta.functions.columns import DAY, DELETE, HASH, INSERT, KEY_STRUCT, OPERATION, UPDATE, payload_of, qcol, qcols
 from snapdelta.functions.fingerprint import STRICT, with_fingerprint
 from snapdelta.operators.dedup import smallest_per_group, with_key
 from snapdelta.sources.tables import day_literal
@@ -35,7 +35,7 @@ SAME_DAY_ORDER: tuple[str, ...] = (HASH, OPERATION)
 
 def same_day_order(log: DataFrame) -> list[Column]:
     payload = sorted(payload_of(log.columns))
-    return [F.col(c) for c in SAME_DAY_ORDER] + [F.asc_nulls_first(c) for c in payload]
+    return [F.col(c) for c in SAME_DAY_ORDER] + [qcol(c).asc_nulls_first() for c in payload]
 
 
 def events_until(log: DataFrame, day: str | dt.date) -> DataFrame:
@@ -66,12 +66,12 @@ def replay_keyed(log: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def as_of(log: DataFrame, day: str | dt.date, keys: Sequence[str], payload: Sequence[str]) -> DataFrame:
     """The table as it stood on ``day`` (inclusive): one row per present key, payload only."""
-    return replay_keyed(events_until(log, day), keys).select(*payload)
+    return replay_keyed(events_until(log, day), keys).select(*qcols(payload))
 
 
 def state_with_fingerprint(log: DataFrame, keys: Sequence[str], payload: Sequence[str], encoding: str = STRICT) -> DataFrame:
     """Replayed state with ``hash_value`` recomputed from the payload (stored digests are not trusted)."""
-    state = replay_keyed(log, keys).select(KEY_STRUCT, *payload)
+    state = replay_keyed(log, keys).select(KEY_STRUCT, *qcols(payload))
     return with_fingerprint(state, payload, encoding)
 
 
@@ -127,7 +127,7 @@ def validity_ranges(log: DataFrame, keys: Sequence[str], payload: Sequence[str])
     daily = daily_events_keyed(log, keys)
     by_key = Window.partitionBy(KEY_STRUCT).orderBy(DAY)
     ranged = daily.withColumn("valid_to", F.lead(DAY).over(by_key))
-    return ranged.where(F.col(OPERATION) != DELETE).select(*payload, F.col(DAY).alias("valid_from"), "valid_to")
+    return ranged.where(F.col(OPERATION) != DELETE).select(*qcols(payload), F.col(DAY).alias("valid_from"), "valid_to")
 
 
 def distinct_events(log: DataFrame) -> DataFrame:
@@ -160,7 +160,7 @@ def key_lifecycle(log: DataFrame, keys: Sequence[str]) -> DataFrame:
             F.max(packed).alias("_packed"),
         )
     )
-    key_cols = [F.col(f"{KEY_STRUCT}.{k}").alias(k) for k in keys]
+    key_cols = [qcol(k, KEY_STRUCT).alias(k) for k in keys]
     return agg.select(
         *key_cols, "first_day", "last_day", "inserts", "updates", "deletes", (F.col("_packed") % 2 == 1).alias("present_at_end")
     )
@@ -170,10 +170,10 @@ def returning_keys(log: DataFrame, keys: Sequence[str], payload: Sequence[str])
     """INSERT events of keys deleted on an earlier day, with whether they came back unchanged."""
     events = with_key(distinct_events(log), keys).withColumn("_dn", _day_number())
     earlier = Window.partitionBy(KEY_STRUCT).orderBy("_dn").rangeBetween(Window.unboundedPreceding, -1)
-    values = F.struct(*[F.col(c) for c in payload])
+    values = F.struct(*qcols(payload))
     deletion = F.when(F.col(OPERATION) == DELETE, F.struct(F.col("_dn"), F.col(DAY).alias("deleted_day"), values.alias("v")))
     found = events.withColumn("_del", F.max(deletion).over(earlier)).where((F.col(OPERATION) == INSERT) & F.col("_del").isNotNull())
-    key_cols = [F.col(f"{KEY_STRUCT}.{k}").alias(k) for k in keys]
+    key_cols = [qcol(k, KEY_STRUCT).alias(k) for k in keys]
     return found.select(
         *key_cols,
         F.col("_del.deleted_day").alias("deleted_day"),
@@ -202,7 +202,7 @@ def integrity_issues(log: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.count_if(op == DELETE).alias("n_delete"),
         F.count_if(op == INSERT).alias("n_insert"),
         F.count_if(op == UPDATE).alias("n_update"),
-        F.min(F.struct(*[F.col(c) for c in SAME_DAY_ORDER], *[F.col(c) for c in sorted(payload_of(log.columns))])).getField(OPERATION).alias("deciding"),
+        F.min(F.struct(*[F.col(c) for c in SAME_DAY_ORDER], *qcols(sorted(payload_of(log.columns))))).getField(OPERATION).alias("deciding"),
     )
     by_key = Window.partitionBy(KEY_STRUCT).orderBy(DAY)
     prev = F.lag("deciding").over(by_key)
@@ -215,7 +215,7 @@ def integrity_issues(log: DataFrame, keys: Sequence[str]) -> DataFrame:
         _issue("insert_of_present", F.col("_present") & (F.col("n_insert") > 0), "n_insert"),
         _issue("update_of_absent", ~F.col("_present") & (F.col("n_update") > 0), "n_update"),
     )
-    key_cols = [F.col(f"{KEY_STRUCT}.{k}").alias(k) for k in keys]
+    key_cols = [qcol(k, KEY_STRUCT).alias(k) for k in keys]
     exploded = with_prev.select(*key_cols, DAY, F.explode(F.array_compact(kinds)).alias("i"))
     return exploded.select(*keys, DAY, "i.kind", "i.count")
 
@@ -227,6 +227,6 @@ def compacted(log: DataFrame, cutoff: str | dt.date, keys: Sequence[str], payloa
     as replaying the original log; events after the cutoff are kept as stored.
     """
     base = state_with_fingerprint(events_until(log, cutoff), keys, payload, encoding).drop(KEY_STRUCT)
-    baseline = base.select(*payload, HASH, F.lit(INSERT).alias(OPERATION), day_literal(cutoff).alias(DAY))
-    later = log.where(F.col(DAY) > day_literal(cutoff)).select(*payload, HASH, OPERATION, DAY)
+    baseline = base.select(*qcols(payload), HASH, F.lit(INSERT).alias(OPERATION), day_literal(cutoff).alias(DAY))
+    later = log.where(F.col(DAY) > day_literal(cutoff)).select(*qcols(payload), HASH, OPERATION, DAY)
     return baseline.unionByName(later)

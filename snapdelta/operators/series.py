@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapdelta.functions.columns import DAY, DELETE, DUMP_DAY, HASH, INSERT, KEY_STRUCT, OPERATION, UPDATE
+from snapdelta.functions.columns import DAY, DELETE, DUMP_DAY, HASH, INSERT, KEY_STRUCT, OPERATION, UPDATE, qcols
 
 PREVIOUS = "previous_values"
 PREVIOUS_DAY = "previous_day"
@@ -39,14 +39,14 @@ def series_changes(states: DataFrame, calendar: DataFrame, payload: Sequence[str
     which the key had the new fingerprint.
     """
     by_key = Window.partitionBy(KEY_STRUCT).orderBy(DUMP_DAY)
-    values = F.struct(*[F.col(c) for c in payload])
+    values = F.struct(*qcols(payload))
     s = states.join(calendar, DUMP_DAY).select(
         KEY_STRUCT,
         DUMP_DAY,
         PREVIOUS_DAY,
         "next_day",
         HASH,
-        *payload,
+        *qcols(payload),
         F.lag(DUMP_DAY).over(by_key).alias("_key_prev_day"),
         F.lag(HASH).over(by_key).alias("_prev_hash"),
         F.lag(values).over(by_key).alias("_prev_values"),
@@ -84,13 +84,13 @@ def series_changes(states: DataFrame, calendar: DataFrame, payload: Sequence[str
             *[none.cast("date").alias(BACK_TO) for _ in extra],
         ),
     )
-    events = s.select(KEY_STRUCT, HASH, *payload, F.explode(F.array_compact(F.array(event_own, event_gone))).alias("_e"))
+    events = s.select(KEY_STRUCT, HASH, *qcols(payload), F.explode(F.array_compact(F.array(event_own, event_gone))).alias("_e"))
     return events.select(
         KEY_STRUCT,
         F.col("_e.day").alias(DAY),
         F.col(f"_e.{PREVIOUS_DAY}").alias(PREVIOUS_DAY),
         F.col(f"_e.{OPERATION}").alias(OPERATION),
-        *payload,
+        *qcols(payload),
         HASH,
         F.col(f"_e.{PREVIOUS}").alias(PREVIOUS),
         *([F.col(f"_e.{BACK_TO}").alias(BACK_TO)] if with_back_to else []),

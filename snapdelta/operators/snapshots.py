@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapdelta.functions.columns import ADDRESS_KEY, ADDRESS_PAYLOAD, DUMP_DAY, FILE_ID, KEY_STRUCT
+from snapdelta.functions.columns import ADDRESS_KEY, ADDRESS_PAYLOAD, DUMP_DAY, FILE_ID, KEY_STRUCT, qcols
 from snapdelta.functions.fingerprint import STRICT, with_fingerprint
 from snapdelta.operators.dedup import deduplicate_keyed, with_key
 from snapdelta.sources.deliveries import all_day_rows, day_rows
@@ -30,7 +30,7 @@ def snapshot_keyed(
     accepted_only: bool = False,
 ) -> DataFrame:
     """Snapshot of ``day`` with payload, ``hash_value`` and the key struct."""
-    rows = day_rows(dumps, files, day, accepted_only).select(*payload)
+    rows = day_rows(dumps, files, day, accepted_only).select(*qcols(payload))
     return deduplicate_keyed(with_fingerprint(rows, payload, encoding), keys)
 
 
@@ -49,7 +49,7 @@ def snapshot(
 
 def snapshot_keys(dumps: DataFrame, files: DataFrame, day: str | dt.date, keys: Sequence[str] = ADDRESS_KEY) -> DataFrame:
     """Distinct key structs of a day's snapshot; reads only the key columns."""
-    rows = day_rows(dumps, files, day).select(*keys)
+    rows = day_rows(dumps, files, day).select(*qcols(keys))
     return with_key(rows, keys).select(KEY_STRUCT).distinct()
 
 
@@ -57,7 +57,7 @@ def file_snapshots(
     dumps: DataFrame, keys: Sequence[str] = ADDRESS_KEY, payload: Sequence[str] = ADDRESS_PAYLOAD, encoding: str = STRICT
 ) -> DataFrame:
     """One row per delivered file and key: the smallest fingerprint wins; ``file_id`` kept."""
-    rows = with_fingerprint(dumps.select(FILE_ID, *payload), payload, encoding)
+    rows = with_fingerprint(dumps.select(FILE_ID, *qcols(payload)), payload, encoding)
     return deduplicate_keyed(rows, keys, by=[FILE_ID]).drop(KEY_STRUCT)
 
 
@@ -74,5 +74,5 @@ def daily_states(
     The rows of all days are read in one scan and deduplicated per key and day
     with a partial top-1 before the shuffle.
     """
-    rows = all_day_rows(dumps, files, accepted_only).select(F.col(DUMP_DAY), *payload)
+    rows = all_day_rows(dumps, files, accepted_only).select(F.col(DUMP_DAY), *qcols(payload))
     return deduplicate_keyed(with_fingerprint(rows, payload, encoding), keys, by=[DUMP_DAY])

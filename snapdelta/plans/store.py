@@ -38,6 +38,7 @@ from snapdelta.functions.columns import (
     KEY_STRUCT,
     OPERATION,
     RESERVED,
+    qcols,
 )
 from snapdelta.functions.fingerprint import STRICT, with_fingerprint
 from snapdelta.operators.dedup import deduplicate_keyed, with_key
@@ -126,7 +127,7 @@ class ChangeStore:
         return logio.read_log(self.spark, self.log_root, self.payload)
 
     def latest(self) -> DataFrame:
-        return self.spark.read.parquet(self.latest_path).select(*self.payload, HASH)
+        return self.spark.read.parquet(self.latest_path).select(*qcols(self.payload), HASH)
 
     def events(self, day: str | dt.date) -> DataFrame:
         """Events logged for one day."""
@@ -144,11 +145,11 @@ class ChangeStore:
         if self.days():
             raise ValueError(f"store at {self.root} already has a log")
         check_schema(self.payload, [c for c in log.columns if c not in RESERVED])
-        logio.write_days(log.select(*self.payload, HASH, OPERATION, DAY), self.log_root)
+        logio.write_days(log.select(*qcols(self.payload), HASH, OPERATION, DAY), self.log_root)
 
     def replace_day(self, events: DataFrame, day: str | dt.date) -> None:
         """Replace one day's events (possibly with none); every other day is untouched."""
-        logio.write_day(events.select(*self.payload, HASH, OPERATION), self.log_root, day)
+        logio.write_day(events.select(*qcols(self.payload), HASH, OPERATION), self.log_root, day)
 
     def _validate_day(self, day: dt.date) -> None:
         days = self.days()
@@ -159,7 +160,7 @@ class ChangeStore:
         delivered = [c for c in rows.columns if c not in (FILE_ID, DUMP_DAY)]
         check_reserved(delivered)
         check_schema(self.payload, delivered)
-        fingerprinted = with_fingerprint(rows.select(*self.payload), self.payload, self.encoding)
+        fingerprinted = with_fingerprint(rows.select(*qcols(self.payload)), self.payload, self.encoding)
         return deduplicate_keyed(fingerprinted, self.keys)
 
     def state_before(self, day: str | dt.date) -> DataFrame:
@@ -186,7 +187,7 @@ class ChangeStore:
         try:
             observed, counts = observed_counts(self._changes(new, d))
             self.replace_day(observed, d)
-            new.select(*self.payload, HASH).write.mode("overwrite").parquet(self.latest_path)
+            new.select(*qcols(self.payload), HASH).write.mode("overwrite").parquet(self.latest_path)
         finally:
             new.unpersist()
         m = counts.get
@@ -222,7 +223,7 @@ class ChangeStore:
         delivered = [c for c in dumps.columns if c != FILE_ID]
         check_reserved(delivered)
         check_schema(self.payload, delivered)
-        fingerprinted = with_fingerprint(rows.select(DUMP_DAY, *self.payload), self.payload, self.encoding)
+        fingerprinted = with_fingerprint(rows.select(DUMP_DAY, *qcols(self.payload)), self.payload, self.encoding)
         states = deduplicate_keyed(fingerprinted, self.keys, by=[DUMP_DAY])
         all_states = states.unionByName(initial.select(states.columns))
         seq = [initial_day, *todo]
@@ -233,12 +234,12 @@ class ChangeStore:
             ),
         )
         changes = series_changes(all_states, calendar, self.payload).where(F.col(DAY) > F.lit(initial_day))
-        logio.write_days(changes.select(*self.payload, HASH, OPERATION, DAY), self.log_root)
+        logio.write_days(changes.select(*qcols(self.payload), HASH, OPERATION, DAY), self.log_root)
         written = set(self.days())
         for d in todo:
             if d not in written:
                 self.replace_day(self._empty_log().drop(DAY), d)
-        last = states.where(F.col(DUMP_DAY) == F.lit(todo[-1])).select(*self.payload, HASH)
+        last = states.where(F.col(DUMP_DAY) == F.lit(todo[-1])).select(*qcols(self.payload), HASH)
         last.write.mode("overwrite").parquet(self.latest_path)
         return todo
 
@@ -255,7 +256,7 @@ class ChangeStore:
     # -- reading history --------------------------------------------------------
     def as_of(self, day: str | dt.date) -> DataFrame:
         """The table as it stood on ``day`` (inclusive), payload only; empty before the first event."""
-        return replay_keyed(events_until(self.log(), day), self.keys).select(*self.payload)
+        return replay_keyed(events_until(self.log(), day), self.keys).select(*qcols(self.payload))
 
     def export(self, day: str | dt.date, path: str) -> DataFrame:
         """Write the table as of ``day`` to ``path`` (outside the store), replacing it; returns it read back."""
@@ -268,7 +269,7 @@ class ChangeStore:
 
     def rebuild_latest(self) -> DataFrame:
         """Recompute the latest table from the log (fingerprints recomputed) and replace it."""
-        state = state_with_fingerprint(self.log(), self.keys, self.payload, self.encoding).select(*self.payload, HASH)
+        state = state_with_fingerprint(self.log(), self.keys, self.payload, self.encoding).select(*qcols(self.payload), HASH)
         state.write.mode("overwrite").parquet(self.latest_path)
         return self.latest()
 
@@ -278,9 +279,9 @@ class ChangeStore:
         The result is written to a new folder and then swapped in.
         """
         current = with_key(self.latest(), self.keys)
-        changed = with_key(events.select(*self.payload, HASH, OPERATION), self.keys)
-        kept = current.join(changed.select(KEY_STRUCT), KEY_STRUCT, "left_anti").select(*self.payload, HASH)
-        upserts = changed.where(F.col(OPERATION) != "DELETE").select(*self.payload, HASH)
+        changed = with_key(events.select(*qcols(self.payload), HASH, OPERATION), self.keys)
+        kept = current.join(changed.select(KEY_STRUCT), KEY_STRUCT, "left_anti").select(*qcols(self.payload), HASH)
+        upserts = changed.where(F.col(OPERATION) != "DELETE").select(*qcols(self.payload), HASH)
         merged = kept.unionByName(upserts)
         staging = os.path.join(self.root, f"_latest-{uuid.uuid4().hex[:12]}")
         merged.write.parquet(staging)

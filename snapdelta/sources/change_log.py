@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from snapdelta.functions.columns import DAY, HASH, OPERATION
+from snapdelta.functions.columns import DAY, HASH, OPERATION, qcols
 from snapdelta.sources.tables import as_day
 
 DAY_PREFIX = f"{DAY}="
@@ -73,7 +73,7 @@ def read_log(spark: SparkSession, root: str, payload: Sequence[str] | None = Non
 def write_day(events: DataFrame, root: str, day: str | dt.date) -> None:
     """Replace the folder of one day with ``events`` (which may be empty); other days are untouched."""
     cols = [c for c in events.columns if c != DAY]
-    events.select(*cols).write.mode("overwrite").parquet(day_path(root, day))
+    events.select(*qcols(cols)).write.mode("overwrite").parquet(day_path(root, day))
 
 
 def write_days(log: DataFrame, root: str) -> None:

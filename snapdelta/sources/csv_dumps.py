@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapdelta.functions.columns import FILE_ID
+from snapdelta.functions.columns import FILE_ID, qcols
 
 SEPARATOR = ";"
 
@@ -39,10 +39,10 @@ def read_dump_csv(spark: SparkSession, paths: str | Sequence[str], payload: Sequ
     missing = [c for c in payload if c not in df.columns]
     if missing:
         raise ValueError(f"dump files lack column(s) {missing}")
-    return df.select(*payload)
+    return df.select(*qcols(payload))
 
 
 def with_file_id(df: DataFrame) -> DataFrame:
     """Add ``file_id`` parsed from the name of the file each row was read from."""
     name = F.col("_metadata.file_name")
-    return df.select(F.regexp_extract(name, FILE_ID_PATTERN, 1).cast("bigint").alias(FILE_ID), *df.columns)
+    return df.select(F.regexp_extract(name, FILE_ID_PATTERN, 1).cast("bigint").alias(FILE_ID), *qcols(df.columns))

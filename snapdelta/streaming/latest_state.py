@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from snapdelta.functions.columns import ADDRESS_KEY, ADDRESS_PAYLOAD, DAY, DELETE, HASH, KEY_STRUCT, OPERATION
+from snapdelta.functions.columns import ADDRESS_KEY, ADDRESS_PAYLOAD, DAY, DELETE, HASH, KEY_STRUCT, OPERATION, qcol, qcols
 from snapdelta.operators.dedup import with_key
 from snapdelta.plans import sql_text as q
 from snapdelta.sources.change_log import log_schema, path_exists
@@ -30,8 +30,8 @@ VERSION = "version"
 def deciding_event(payload: Sequence[str]):
     """Aggregate keeping the deciding event of a key: latest day, then stored digest, operation, payload (NULL first)."""
     neg_day = -F.datediff(F.col(DAY), F.lit(dt.date(1970, 1, 1)))
-    order = [neg_day.alias("neg_day"), F.col(HASH), F.col(OPERATION), *[F.col(c) for c in sorted(payload)]]
-    return F.min(F.struct(*order, F.struct(*[F.col(c) for c in payload]).alias("row")))
+    order = [neg_day.alias("neg_day"), F.col(HASH), F.col(OPERATION), *qcols(sorted(payload))]
+    return F.min(F.struct(*order, F.struct(*[qcol(c).alias(c) for c in payload]).alias("row")))
 
 
 class CurrentTable:
@@ -57,15 +57,15 @@ class CurrentTable:
         versions = self._versions()
         if not versions:
             return self.spark.createDataFrame([], ", ".join(f"`{c}` string" for c in self.payload))
-        return self.spark.read.parquet(os.path.join(self.root, f"{VERSION}={versions[-1]}")).select(*self.payload)
+        return self.spark.read.parquet(os.path.join(self.root, f"{VERSION}={versions[-1]}")).select(*qcols(self.payload))
 
     def handle(self, updates: DataFrame, batch_id: int) -> None:
         """Fold the keys updated by one micro-batch into a new version of the table."""
-        changed = updates.select(KEY_STRUCT, "e.operation", *[F.col(f"e.row.{c}").alias(c) for c in self.payload])
+        changed = updates.select(KEY_STRUCT, "e.operation", *[F.col("e.row").getField(c).alias(c) for c in self.payload])
         base = with_key(self.current(), self.keys)
         kept = base.join(changed.select(KEY_STRUCT), KEY_STRUCT, "left_anti")
         present = changed.where(F.col(OPERATION) != DELETE)
-        table = kept.select(*self.payload).unionByName(present.select(*self.payload))
+        table = kept.select(*qcols(self.payload)).unionByName(present.select(*qcols(self.payload)))
         table.write.mode("overwrite").parquet(os.path.join(self.root, f"{VERSION}={batch_id}"))
 
     def start(self, log_root: str, checkpoint: str, days_per_batch: int = 1) -> StreamingQuery:
