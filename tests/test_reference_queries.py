@@ -6,7 +6,8 @@ import os
 
 import pytest
 
-from conftest import assert_same_rows, data_root, duck
+from compare import assert_same_rows, duck
+from conftest import data_root
 from snapdelta.plans import dump_audits, dump_diffs, dump_series, integration, log_history, reports
 
 CASES = [
