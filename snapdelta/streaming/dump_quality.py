@@ -39,14 +39,21 @@ def start(
     checkpoint: str,
     key: str = ADDRESS_KEY[0],
     payload: Sequence[str] = ADDRESS_PAYLOAD,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Stream the files of ``landing`` and write their counts under ``output``; stops when all are read."""
+    """Stream the files of ``landing`` and write their counts under ``output``; stops when all are read.
+
+    ``files_per_batch`` bounds the files of one micro-batch (all available by
+    default); any grouping gives the same counts, as files are never split.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         file_counts(batch, key, payload).write.mode("overwrite").parquet(os.path.join(output, f"batch={batch_id}"))
 
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    stream = reader.parquet(landing)
     return stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 

@@ -68,14 +68,17 @@ class CurrentTable:
         table = kept.select(*qcols(self.payload)).unionByName(present.select(*qcols(self.payload)))
         table.write.mode("overwrite").parquet(os.path.join(self.root, f"{VERSION}={batch_id}"))
 
-    def start(self, log_root: str, checkpoint: str, days_per_batch: int = 1) -> StreamingQuery:
-        """Stream the day folders under ``log_root``; stops once every folder present is read."""
-        events = (
-            self.spark.readStream.schema(log_schema(self.payload))
-            .option("maxFilesPerTrigger", days_per_batch)
-            .option("basePath", log_root)
-            .parquet(log_root)
-        )
+    def start(self, log_root: str, checkpoint: str, files_per_batch: int | None = None) -> StreamingQuery:
+        """Stream the day folders under ``log_root``; stops once every file present is read.
+
+        ``files_per_batch`` bounds the log files of one micro-batch (all
+        available by default); the deciding event of a key does not depend on
+        how events are grouped into batches or in which order they arrive.
+        """
+        reader = self.spark.readStream.schema(log_schema(self.payload)).option("basePath", log_root)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        events = reader.parquet(log_root)
         state = with_key(events, self.keys).groupBy(KEY_STRUCT).agg(deciding_event(self.payload).alias("e"))
         return (
             state.writeStream.outputMode("update")
