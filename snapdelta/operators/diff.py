@@ -118,6 +118,36 @@ def diff(
     return diff_keyed(o, n, payload)
 
 
+def tag_changes(changes: DataFrame, operation: str, day=None) -> DataFrame:
+    """Add a constant ``operation`` and, for log events, a constant ``day``."""
+    tagged = changes.withColumn(OPERATION, F.lit(operation))
+    return tagged if day is None else tagged.withColumn("day", F.lit(day))
+
+
+def inserts(old_keys: DataFrame, new: DataFrame) -> DataFrame:
+    """New rows whose key is absent from the old side (left anti join on the key struct)."""
+    return only_in(new, old_keys)
+
+
+def deletes(old: DataFrame, new_keys: DataFrame) -> DataFrame:
+    """Old rows whose key is absent from the new side, with their old values."""
+    return only_in(old, new_keys)
+
+
+def updates(old: DataFrame, new: DataFrame) -> DataFrame:
+    """New rows of keys on both sides whose fingerprints differ (inner join on key and old fingerprint)."""
+    previous = old.select(KEY_STRUCT, F.col(HASH).alias("__previous_hash"))
+    return new.join(previous, KEY_STRUCT).where(F.col(HASH) != F.col("__previous_hash")).drop("__previous_hash")
+
+
+def union_changes(parts: Sequence[DataFrame], columns: Sequence[str]) -> DataFrame:
+    """``UNION ALL`` of change sets aligned by column name."""
+    out = parts[0].select(*qcols(columns))
+    for p in parts[1:]:
+        out = out.unionByName(p.select(*qcols(columns)))
+    return out
+
+
 def keys_of(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Distinct key structs of a table; reads only the key columns."""
     return with_key(df.select(*qcols(keys)), keys).select(KEY_STRUCT).distinct()

@@ -64,6 +64,11 @@ def replay_keyed(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     return latest_events_keyed(log, keys).where(F.col(OPERATION) != DELETE)
 
 
+def drop_tombstones(latest: DataFrame, payload: Sequence[str]) -> DataFrame:
+    """From one deciding event per key: drop DELETE events, then ``operation``, ``day`` and ``hash_value``."""
+    return latest.where(F.col(OPERATION) != DELETE).select(*qcols(payload))
+
+
 def as_of(log: DataFrame, day: str | dt.date, keys: Sequence[str], payload: Sequence[str]) -> DataFrame:
     """The table as it stood on ``day`` (inclusive): one row per present key, payload only."""
     return replay_keyed(events_until(log, day), keys).select(*qcols(payload))

@@ -73,6 +73,29 @@ def address_changes(spark: SparkSession, tables_dir: str, old_day=OLD_DAY, new_d
     return observed
 
 
+def separate_change_sets(spark: SparkSession, tables_dir: str, old_day=OLD_DAY, new_day=NEW_DAY, day=None) -> DataFrame:
+    """The three change sets computed stand-alone (two anti joins and one inner join), tagged and unioned.
+
+    Each set is tagged with its operation, and with ``day`` when given (log
+    events). :func:`address_changes` computes the same rows with a single
+    full outer join; this form serves callers who need one set at a time.
+    """
+    dumps, files = _sides(spark, tables_dir)
+    old = snapshot_keyed(dumps, files, old_day)
+    new = snapshot_keyed(dumps, files, new_day)
+    parts = [
+        diffs.tag_changes(diffs.inserts(old.select(KEY_STRUCT), new), "INSERT", day),
+        diffs.tag_changes(diffs.updates(old, new), "UPDATE", day),
+        diffs.tag_changes(diffs.deletes(old, new.select(KEY_STRUCT)), "DELETE", day),
+    ]
+    return diffs.union_changes(parts, [*_OUT, OPERATION, *(["day"] if day is not None else [])])
+
+
+def tagged_changes(spark: SparkSession, tables_dir: str, old_day=OLD_DAY, new_day=NEW_DAY) -> DataFrame:
+    """The change sets between two days tagged as log events of the new day."""
+    return separate_change_sets(spark, tables_dir, old_day, new_day, day=tables.as_day(new_day))
+
+
 def changed_columns(spark: SparkSession, tables_dir: str, old_day=OLD_DAY, new_day=NEW_DAY) -> DataFrame:
     """For each updated key, the sorted names of the payload columns that differ."""
     dumps, files = _sides(spark, tables_dir)
@@ -119,6 +142,7 @@ CHANGE_COUNTS_SQL = (
     "count(*) FILTER (WHERE operation = 'DELETE')::BIGINT AS deletions, "
     f"count(*) FILTER (WHERE operation = 'UPDATE')::BIGINT AS updates FROM ({ADDRESS_CHANGES_SQL})"
 )
+TAGGED_CHANGES_SQL = f"SELECT *, DATE '2025-03-12' AS day FROM ({ADDRESS_CHANGES_SQL})"
 CHANGED_COLUMNS_SQL = (
     "SELECT n.cle_interop, list_filter(["
     + ", ".join(f"CASE WHEN o.{c} IS DISTINCT FROM n.{c} THEN '{c}' END" for c in sorted(ADDRESS_PAYLOAD))

@@ -108,6 +108,16 @@ def net_changes_between(spark: SparkSession, tables_dir: str, old_day=DIFF_FROM,
     return diff_keyed(old, new, ADDRESS_PAYLOAD)
 
 
+def present_rows(spark: SparkSession, tables_dir: str, day=LAST_LOG_DAY) -> DataFrame:
+    """Each key's latest event up to ``day`` with tombstones (DELETE) dropped, then the store columns.
+
+    The DELETE filter runs after the per-key ranking: filtering first would
+    resurrect the previous version of a deleted key.
+    """
+    latest = rp.latest_events(_log(spark, tables_dir), ADDRESS_KEY, day)
+    return rp.drop_tombstones(latest, ADDRESS_PAYLOAD)
+
+
 def table_as_of(spark: SparkSession, tables_dir: str, day=LAST_LOG_DAY) -> DataFrame:
     """Time travel: the table as of ``day`` rebuilt from the log, exported to a folder and read back.
 
@@ -201,6 +211,7 @@ NET_CHANGES_BETWEEN_SQL = q.diff(
     f"SELECT {q.PAYLOAD}, {q.STRICT_FP} AS hash_value FROM ({q.replay("day <= DATE '2025-02-18'")})",
     f"SELECT {q.PAYLOAD}, {q.STRICT_FP} AS hash_value FROM ({q.replay("day <= DATE '2025-02-25'")})",
 )
+PRESENT_ROWS_SQL = f"SELECT {q.PAYLOAD} FROM ({q.replay("day <= DATE '2025-02-26'")})"
 TABLE_AS_OF_SQL = f"SELECT {q.PAYLOAD} FROM ({q.replay("day <= DATE '2025-02-26'")})"
 EXPORT_AS_OF_SQL = f"SELECT {q.PAYLOAD} FROM ({q.replay("day <= DATE '2025-02-24'")})"
 COMPACT_LOG_SQL = (

@@ -19,6 +19,9 @@ CASES = [
     (dump_diffs.changed_columns, dump_diffs.CHANGED_COLUMNS_SQL),
     (dump_diffs.text_only_changes, dump_diffs.TEXT_ONLY_CHANGES_SQL),
     (dump_diffs.postal_address_changes, dump_diffs.POSTAL_ADDRESS_CHANGES_SQL),
+    (dump_diffs.tagged_changes, dump_diffs.TAGGED_CHANGES_SQL),
+    (dump_diffs.separate_change_sets, dump_diffs.ADDRESS_CHANGES_SQL),
+    (log_history.present_rows, log_history.PRESENT_ROWS_SQL),
     (dump_series.consecutive_day_counts, dump_series.CONSECUTIVE_DAY_COUNTS_SQL),
     (dump_series.department_churn, dump_series.DEPARTMENT_CHURN_SQL),
     (dump_series.most_changed_communes, dump_series.MOST_CHANGED_COMMUNES_SQL),
