@@ -3,9 +3,9 @@
 Every INSERT and UPDATE event carries the whole new row and every DELETE the
 whole old row, so the state of a key on day D is simply its last event with
 ``day <= D``, unless that event is a DELETE. No event-by-event application is
-needed: replay is a filter and a top-1 per key, which Spark computes with a
-partial top-1 before the shuffle and the day filter pushed into the scan as a
-partition filter.
+needed: replay is a filter and a top-1 per key (a ``min`` over a struct led by
+the negated day), which Spark aggregates partially before the shuffle, with the
+day filter pushed into the scan as a partition filter.
 
 When a key has several differing events on its deciding day (a known defect of
 some stored logs), the event with the smallest stored ``hash_value``, then the
@@ -35,7 +35,12 @@ SAME_DAY_ORDER: tuple[str, ...] = (HASH, OPERATION)
 
 def same_day_order(log: DataFrame) -> list[Column]:
     payload = sorted(payload_of(log.columns))
-    return [F.col(c) for c in SAME_DAY_ORDER] + [qcol(c).asc_nulls_first() for c in payload]
+    return [F.col(c) for c in SAME_DAY_ORDER] + qcols(payload)
+
+
+def _latest_day_first() -> Column:
+    """Negated day number: ascending order puts the latest day first."""
+    return -F.datediff(F.col(DAY), F.lit(dt.date(1970, 1, 1)))
 
 
 def events_until(log: DataFrame, day: str | dt.date) -> DataFrame:
@@ -50,7 +55,7 @@ def events_before(log: DataFrame, day: str | dt.date) -> DataFrame:
 
 def latest_events_keyed(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key, its event on its latest day (with the key struct)."""
-    return smallest_per_group(with_key(log, keys), [KEY_STRUCT], [F.desc(DAY), *same_day_order(log)])
+    return smallest_per_group(with_key(log, keys), [KEY_STRUCT], [_latest_day_first(), *same_day_order(log)])
 
 
 def latest_events(log: DataFrame, keys: Sequence[str], until: str | dt.date | None = None) -> DataFrame:

@@ -111,7 +111,7 @@ FINGERPRINTED_ROWS_SQL = f"SELECT file_id, {q.PAYLOAD}, {q.STRICT_FP} AS hash_va
 LEGACY_FINGERPRINTED_ROWS_SQL = f"SELECT file_id, {q.PAYLOAD}, {q.CONCAT_FP} AS hash_value FROM address_dumps"
 DEDUPLICATED_FILES_SQL = (
     f"SELECT file_id, {q.PAYLOAD}, {q.STRICT_FP} AS hash_value FROM address_dumps "
-    "QUALIFY row_number() OVER (PARTITION BY file_id, cle_interop ORDER BY hash_value) = 1"
+    f"QUALIFY row_number() OVER (PARTITION BY file_id, cle_interop ORDER BY hash_value, {q.PAYLOAD_ORDER}) = 1"
 )
 FINGERPRINTS_WHERE_ABSENT_SQL = (
     f"SELECT 'change_log' AS table_name, {q.PAYLOAD}, hash_value FROM change_log UNION ALL "

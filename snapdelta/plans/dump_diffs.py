@@ -175,7 +175,7 @@ TEXT_ONLY_CHANGES_SQL = (
 def _postal_snapshot(day: str) -> str:
     return (
         f"SELECT {q.PAYLOAD}, {q.STRICT_FP} AS hash_value FROM address_dumps a JOIN ({q.newest_files(day)}) f USING (file_id) "
-        "QUALIFY row_number() OVER (PARTITION BY commune_insee, voie_nom, numero, suffixe ORDER BY hash_value) = 1"
+        f"QUALIFY row_number() OVER (PARTITION BY commune_insee, voie_nom, numero, suffixe ORDER BY hash_value, {q.PAYLOAD_ORDER}) = 1"
     )
 
 

@@ -177,7 +177,7 @@ INTEGRATE_ALL_DELIVERIES_SQL = (
     "acc AS (SELECT file_id, shard, dump_day FROM late WHERE NOT late "
     "QUALIFY row_number() OVER (PARTITION BY shard, dump_day ORDER BY received_at DESC, file_id DESC) = 1), "
     f"s AS (SELECT * FROM (SELECT f.dump_day, {q.PAYLOAD}, {q.STRICT_FP} AS hash_value FROM address_dumps a JOIN acc f USING (file_id)) "
-    "QUALIFY row_number() OVER (PARTITION BY dump_day, cle_interop ORDER BY hash_value) = 1), "
+    f"QUALIFY row_number() OVER (PARTITION BY dump_day, cle_interop ORDER BY hash_value, {q.PAYLOAD_ORDER}) = 1), "
     f"init AS (SELECT (SELECT max(day) FROM change_log) AS dump_day, {q.PAYLOAD}, {q.STRICT_FP} AS hash_value FROM ({q.replay()})), "
     "st AS (SELECT * FROM s WHERE dump_day > (SELECT max(day) FROM change_log) UNION ALL SELECT * FROM init), "
     "c AS (SELECT dump_day, lag(dump_day) OVER (ORDER BY dump_day) AS previous_day FROM (SELECT DISTINCT dump_day FROM st)), "

@@ -10,6 +10,9 @@ from snapdelta.functions.columns import ADDRESS_PAYLOAD
 
 PAYLOAD = ", ".join(ADDRESS_PAYLOAD)
 
+# Tie-break after the fingerprint: the payload itself, in delivery order, NULL first.
+PAYLOAD_ORDER = ", ".join(f"{c} NULLS FIRST" for c in ADDRESS_PAYLOAD)
+
 # Strict fingerprint: '<length>:<value>' or 'N' per column, in ascending name order.
 STRICT_FP = (
     "sha256("
@@ -34,7 +37,7 @@ def snapshot(day_condition: str, fp: str = STRICT_FP) -> str:
     return (
         f"SELECT * FROM (SELECT f.dump_day, {PAYLOAD}, {fp} AS hash_value FROM address_dumps a "
         f"JOIN ({newest_files(day_condition)}) f USING (file_id)) "
-        "QUALIFY row_number() OVER (PARTITION BY dump_day, cle_interop ORDER BY hash_value) = 1"
+        f"QUALIFY row_number() OVER (PARTITION BY dump_day, cle_interop ORDER BY hash_value, {PAYLOAD_ORDER}) = 1"
     )
 
 

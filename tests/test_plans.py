@@ -17,7 +17,7 @@ def plan_of(df) -> str:
 def test_diff_has_one_join_and_partial_top1_before_each_shuffle(spark, sf_small):
     plan = plan_of(dump_diffs.address_changes(spark, sf_small))
     assert plan.count("SortMergeJoin") == 1
-    assert "WindowGroupLimit" in plan and "Partial" in plan
+    assert plan.count("partial_min(struct(") == 2
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
