@@ -24,11 +24,12 @@ from snapdelta.sources.deliveries import dump_days
 TOP_COMMUNES = 20
 
 
-def _changes(spark: SparkSession, tables_dir: str, with_back_to: bool = False):
+def _changes(spark: SparkSession, tables_dir: str, attach=(), with_back_to: bool = False, with_previous: bool = False):
     dumps, files = tables.dumps(spark, tables_dir), tables.manifest(spark, tables_dir)
     states = daily_states(dumps, files)
     calendar = dump_days(files)
-    return states, calendar, series_changes(states, calendar, ADDRESS_PAYLOAD, with_back_to)
+    changes = series_changes(states, calendar, ADDRESS_PAYLOAD, with_back_to, list(attach), with_previous)
+    return states, calendar, changes
 
 
 def _op_counts() -> list:
@@ -48,13 +49,13 @@ def consecutive_day_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def department_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inserts, deletes and updates per department and day (the old row's department for a delete)."""
-    _, _, changes = _changes(spark, tables_dir)
+    _, _, changes = _changes(spark, tables_dir, attach=[COMMUNE_CODE])
     return changes.groupBy(DAY, department(COMMUNE_CODE).alias(DEPARTMENT)).agg(*_op_counts())
 
 
 def most_changed_communes(spark: SparkSession, tables_dir: str, top: int = TOP_COMMUNES) -> DataFrame:
     """The communes with the most changes over the series, ranked; ties by code with NULL first."""
-    _, _, changes = _changes(spark, tables_dir)
+    _, _, changes = _changes(spark, tables_dir, attach=[COMMUNE_CODE])
     per_commune = changes.groupBy(COMMUNE_CODE).agg(F.count("*").alias("changes"))
     ordered = per_commune.orderBy(F.desc("changes"), F.asc_nulls_first(COMMUNE_CODE)).limit(top)
     rank = F.row_number().over(Window.orderBy(F.desc("changes"), F.asc_nulls_first(COMMUNE_CODE)))
@@ -63,7 +64,7 @@ def most_changed_communes(spark: SparkSession, tables_dir: str, top: int = TOP_C
 
 def column_change_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each payload column, how many (key, day) updates changed its value."""
-    _, _, changes = _changes(spark, tables_dir)
+    _, _, changes = _changes(spark, tables_dir, attach=ADDRESS_PAYLOAD, with_previous=True)
     updates = changes.where(F.col(OPERATION) == UPDATE)
     sums = updates.agg(
         *[F.count_if(~F.col(f"{PREVIOUS}.{c}").eqNullSafe(F.col(c))).alias(c) for c in ADDRESS_PAYLOAD]
