@@ -80,6 +80,21 @@ def reverted_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reverted.select(F.col(f"{KEY_STRUCT}.{ADDRESS_KEY[0]}").alias(ADDRESS_KEY[0]), DAY, BACK_TO)
 
 
+def daily_change_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every dump day after the first: table size, number of changes and changes per address.
+
+    A sudden rise flags a suspicious delivery (a truncated or reformatted file)
+    before it is integrated.
+    """
+    states, calendar, changes = _changes(spark, tables_dir)
+    counts = counts_per_day(changes, calendar)
+    sizes = states.groupBy(F.col(DUMP_DAY).alias(DAY)).agg(F.count("*").alias("addresses"))
+    changed = F.col("insertions") + F.col("deletions") + F.col("updates")
+    return counts.join(sizes, DAY).select(
+        DAY, "previous_day", "addresses", changed.alias("changes"), (changed / F.col("addresses")).alias("change_rate")
+    )
+
+
 def storage_savings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows kept by full daily snapshots against rows of a change log holding the same history."""
     states, calendar, changes = _changes(spark, tables_dir)
@@ -133,6 +148,13 @@ COLUMN_CHANGE_FREQUENCY_SQL = (
     + ", ".join(ADDRESS_PAYLOAD)
     + "))"
 )
+DAILY_CHANGE_RATE_SQL = (
+    SERIES_CHANGES_SQL
+    + ", n AS (SELECT dump_day, count(*)::BIGINT AS addresses FROM s GROUP BY dump_day), "
+    "k AS (SELECT c.dump_day AS day, c.previous_day, count(ch.operation)::BIGINT AS changes FROM c LEFT JOIN ch ON ch.day = c.dump_day "
+    "WHERE c.previous_day IS NOT NULL GROUP BY c.dump_day, c.previous_day) "
+    "SELECT k.day, k.previous_day, n.addresses, k.changes, k.changes / n.addresses AS change_rate FROM k JOIN n ON n.dump_day = k.day"
+)
 STORAGE_SAVINGS_SQL = (
     SERIES_CHANGES_SQL
     + ", t AS (SELECT (SELECT count(*) FROM s)::BIGINT AS full_rows, "

@@ -84,6 +84,12 @@ def department_stats_as_of(spark: SparkSession, tables_dir: str, day=AS_OF_DAY)
     return rep.department_stats(state, COMMUNE_CODE)
 
 
+def report_as_of(spark: SparkSession, tables_dir: str, day=AS_OF_DAY, k: int = TOP) -> DataFrame:
+    """The full report (totals, top ``k`` departments, summary) on the table as it stood on ``day``, from the log."""
+    state = rp.as_of(tables.change_log(spark, tables_dir), day, ADDRESS_KEY, ADDRESS_PAYLOAD)
+    return rep.report(rep.code_counts(state, COMMUNE_CODE), COMMUNE_CODE, k)
+
+
 def stage_row_counts(spark: SparkSession, tables_dir: str, day=None) -> DataFrame:
     """Rows at each stage, as one row: delivered lines, snapshot addresses, stored events, rebuilt table.
 
@@ -135,15 +141,24 @@ SORTED_DEPARTMENTS_SQL = (
     f"FROM ({_STATS})"
 )
 DISTINCT_COMMUNES_SQL = f"SELECT count(DISTINCT coalesce(commune_insee, '<null>'))::BIGINT AS communes FROM ({_SNAP})"
-LATEST_REPORT_SQL = (
-    f"SELECT (SELECT count(*) FROM ({_SNAP}))::BIGINT AS addresses, "
-    f"(SELECT count(*) FROM (SELECT DISTINCT commune_insee FROM ({_SNAP})))::BIGINT AS communes, "
-    "count(*)::BIGINT AS departments, avg(addresses)::DOUBLE AS avg_addresses, min(addresses)::BIGINT AS min_addresses, "
-    "max(addresses)::BIGINT AS max_addresses, "
-    "list({'departement': departement, 'addresses': addresses, 'communes': communes} "
-    "ORDER BY addresses DESC, departement ASC NULLS FIRST)[1:10] AS top_departments "
-    f"FROM ({_STATS})"
-)
+def _report_sql(snap: str) -> str:
+    stats = (
+        "SELECT substring(commune_insee, 1, 2) AS departement, count(*)::BIGINT AS addresses, "
+        f"count(DISTINCT commune_insee)::BIGINT AS communes FROM ({snap}) GROUP BY 1"
+    )
+    return (
+        f"SELECT (SELECT count(*) FROM ({snap}))::BIGINT AS addresses, "
+        f"(SELECT count(*) FROM (SELECT DISTINCT commune_insee FROM ({snap})))::BIGINT AS communes, "
+        "count(*)::BIGINT AS departments, avg(addresses)::DOUBLE AS avg_addresses, min(addresses)::BIGINT AS min_addresses, "
+        "max(addresses)::BIGINT AS max_addresses, "
+        "list({'departement': departement, 'addresses': addresses, 'communes': communes} "
+        "ORDER BY addresses DESC, departement ASC NULLS FIRST)[1:10] AS top_departments "
+        f"FROM ({stats})"
+    )
+
+
+LATEST_REPORT_SQL = _report_sql(_SNAP)
+REPORT_AS_OF_SQL = _report_sql(q.replay("day <= DATE '2025-02-26'"))
 DEPARTMENT_STATS_AS_OF_SQL = (
     "SELECT substring(commune_insee, 1, 2) AS departement, count(*)::BIGINT AS addresses, "
     f"count(DISTINCT commune_insee)::BIGINT AS communes FROM ({q.replay("day <= DATE '2025-02-26'")}) GROUP BY 1"

@@ -28,6 +28,7 @@ CASES = [
     (dump_series.column_change_frequency, dump_series.COLUMN_CHANGE_FREQUENCY_SQL),
     (dump_series.reverted_updates, dump_series.REVERTED_UPDATES_SQL),
     (dump_series.storage_savings, dump_series.STORAGE_SAVINGS_SQL),
+    (dump_series.daily_change_rate, dump_series.DAILY_CHANGE_RATE_SQL),
     (log_history.counts_by_day, log_history.COUNTS_BY_DAY_SQL),
     (log_history.events_up_to, log_history.EVENTS_UP_TO_SQL),
     (log_history.latest_event_per_key, log_history.LATEST_EVENT_PER_KEY_SQL),
@@ -62,6 +63,7 @@ CASES = [
     (reports.sorted_departments, reports.SORTED_DEPARTMENTS_SQL),
     (reports.distinct_communes, reports.DISTINCT_COMMUNES_SQL),
     (reports.latest_report, reports.LATEST_REPORT_SQL),
+    (reports.report_as_of, reports.REPORT_AS_OF_SQL),
     (reports.department_stats_as_of, reports.DEPARTMENT_STATS_AS_OF_SQL),
     (reports.stage_row_counts, reports.STAGE_ROW_COUNTS_SQL),
     (dump_audits.fingerprinted_rows, dump_audits.FINGERPRINTED_ROWS_SQL),
@@ -90,6 +92,7 @@ def test_job_matches_reference_query(spark, folder, job, sql):
         (integration.integrate_day, integration.INTEGRATE_DAY_SQL),
         (integration.integrate_all_deliveries, integration.INTEGRATE_ALL_DELIVERIES_SQL),
         (reports.latest_report, reports.LATEST_REPORT_SQL),
+    (reports.report_as_of, reports.REPORT_AS_OF_SQL),
         (log_history.table_size_by_day, log_history.TABLE_SIZE_BY_DAY_SQL),
     ],
     ids=lambda c: getattr(c, "__name__", "sql"),
