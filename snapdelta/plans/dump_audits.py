@@ -106,7 +106,7 @@ def reserved_name_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _accepted_files(dumps, len(delivered))
 
 
-# Reference queries (DuckDB).
+# Expected results as DuckDB SQL.
 FINGERPRINTED_ROWS_SQL = f"SELECT file_id, {q.PAYLOAD}, {q.STRICT_FP} AS hash_value FROM address_dumps"
 LEGACY_FINGERPRINTED_ROWS_SQL = f"SELECT file_id, {q.PAYLOAD}, {q.CONCAT_FP} AS hash_value FROM address_dumps"
 DEDUPLICATED_FILES_SQL = (

@@ -132,7 +132,7 @@ _NEW = q.snapshot("dump_day = DATE '2025-03-12'")
 _OLD_ROWS = f"SELECT {q.PAYLOAD}, hash_value FROM ({_OLD})"
 _NEW_ROWS = f"SELECT {q.PAYLOAD}, hash_value FROM ({_NEW})"
 
-# Reference queries (DuckDB) for the default days.
+# Expected results as DuckDB SQL, for the default days.
 ADDRESS_CHANGES_SQL = q.diff(_OLD_ROWS, _NEW_ROWS)
 INSERTED_ADDRESSES_SQL = f"SELECT {q.PAYLOAD}, hash_value FROM ({ADDRESS_CHANGES_SQL}) WHERE operation = 'INSERT'"
 DELETED_ADDRESSES_SQL = f"SELECT {q.PAYLOAD}, hash_value FROM ({ADDRESS_CHANGES_SQL}) WHERE operation = 'DELETE'"

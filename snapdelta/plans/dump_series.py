@@ -108,7 +108,7 @@ def storage_savings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return totals.select("full_rows", "change_rows", (F.col("change_rows") / F.col("full_rows")).alias("ratio"))
 
 
-# Reference queries (DuckDB). They pair every day with its previous dump day
+# Expected results as DuckDB SQL. They pair every day with its previous dump day
 # through a full outer join per day, independently of the window used above.
 _CAL = "SELECT dump_day, lag(dump_day) OVER (ORDER BY dump_day) AS previous_day FROM (SELECT DISTINCT dump_day FROM dump_files)"
 _ROW = ", ".join(f"CASE WHEN n.dump_day IS NULL THEN o.{c} ELSE n.{c} END AS {c}" for c in ADDRESS_PAYLOAD)

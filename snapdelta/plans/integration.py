@@ -139,7 +139,7 @@ def stale_digest_effect(spark: SparkSession, tables_dir: str, day=FIRST_DUMP_DAY
     )
 
 
-# Reference queries (DuckDB) for the default days.
+# Expected results as DuckDB SQL, for the default days.
 def _integration_sql(day: str, fp: str) -> str:
     old = f"SELECT {q.PAYLOAD}, {fp} AS hash_value FROM ({q.replay(f"day < DATE '{day}'")})"
     new = f"SELECT {q.PAYLOAD}, hash_value FROM ({q.snapshot(f"dump_day = DATE '{day}'", fp)})"

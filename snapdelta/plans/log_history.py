@@ -159,7 +159,7 @@ def deduplicate_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.log()
 
 
-# Reference queries (DuckDB) for the default days.
+# Expected results as DuckDB SQL, for the default days.
 _ALL = ", ".join(_LOG_COLUMNS)
 COUNTS_BY_DAY_SQL = (
     "SELECT day, count(*) FILTER (WHERE operation = 'INSERT')::BIGINT AS inserts, "

@@ -111,7 +111,7 @@ def stage_row_counts(spark: SparkSession, tables_dir: str, day=None) -> DataFram
     return tagged.agg(*[F.count_if(F.col("stage") == n).alias(n) for n in names])
 
 
-# Reference queries (DuckDB) on the latest day.
+# Expected results as DuckDB SQL, on the latest day.
 _SNAP = f"SELECT {q.PAYLOAD} FROM ({q.snapshot(q.LAST_DAY)})"
 _STATS = (
     f"SELECT substring(commune_insee, 1, 2) AS departement, count(*)::BIGINT AS addresses, "

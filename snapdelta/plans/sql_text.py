@@ -1,7 +1,8 @@
-"""Pieces of DuckDB SQL used by the reference queries that the test-suite checks jobs against.
+"""Pieces of DuckDB SQL stating the expected result of each job.
 
-The reference queries restate, independently of the Spark code, what each job
-returns. They run in DuckDB over the same Parquet tables registered as views.
+Each job module keeps, beside its code, SQL that restates independently of the
+Spark plan what the job returns; the test-suite runs it in DuckDB over the same
+Parquet tables (registered as views) and compares.
 """
 
 from __future__ import annotations

@@ -61,7 +61,7 @@ def read_counts(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.parquet(output).select(FILE_ID, "rows", "null_key_rows", "repeated_rows", "distinct_keys")
 
 
-# Reference query (DuckDB).
+# Expected result as DuckDB SQL.
 FILE_COUNTS_SQL = (
     "SELECT file_id, count(*)::BIGINT AS rows, count(*) FILTER (WHERE cle_interop IS NULL)::BIGINT AS null_key_rows, "
     f"(count(*) - count(DISTINCT ({q.PAYLOAD})))::BIGINT AS repeated_rows, count(DISTINCT cle_interop)::BIGINT AS distinct_keys "

@@ -89,5 +89,5 @@ class CurrentTable:
         )
 
 
-# Reference query (DuckDB).
+# Expected result as DuckDB SQL.
 CURRENT_TABLE_SQL = f"SELECT {q.PAYLOAD} FROM ({q.replay()})"
