@@ -1,4 +1,4 @@
-"""Every job against an independent DuckDB query over the same tables."""
+"""Every job against its expected result, stated independently as DuckDB SQL over the same tables."""
 
 from __future__ import annotations
 
@@ -79,7 +79,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_query(spark, folder, job, sql):
+def test_job_matches_expected_sql(spark, folder, job, sql):
     tables_dir = os.path.join(data_root(), folder)
     assert_same_rows(job(spark, tables_dir), duck(tables_dir), sql)
 
