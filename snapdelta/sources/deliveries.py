@@ -26,20 +26,20 @@ SUPERSEDED = "superseded"
 REJECTED_LATE = "rejected_late"
 
 
-def _micros(c: str) -> F.Column:
-    return F.unix_micros(F.col(c).cast("timestamp"))
-
-
 def late_files(files: DataFrame) -> DataFrame:
     """Manifest with a boolean ``late``: some file with a later day was received strictly earlier.
 
-    The running maximum of ``dump_day`` over earlier arrivals is a window over
-    the manifest ordered by arrival. The manifest has one row per delivered
-    file, so the single ordered partition stays small whatever the data size.
+    Arrivals at the same instant are grouped first, so the running maximum of
+    ``dump_day`` over the preceding groups covers exactly the strictly earlier
+    files; ordering uses the zone-free arrival time itself. The manifest has one
+    row per delivered file, so the single ordered partition stays small
+    whatever the data size.
     """
-    by_arrival = Window.orderBy(_micros(RECEIVED_AT)).rangeBetween(Window.unboundedPreceding, -1)
-    seen = F.max(DUMP_DAY).over(by_arrival)
-    return files.withColumn("late", F.coalesce(seen > F.col(DUMP_DAY), F.lit(False)))
+    instants = files.groupBy(RECEIVED_AT).agg(F.max(DUMP_DAY).alias("_day_max"))
+    earlier = Window.orderBy(RECEIVED_AT).rowsBetween(Window.unboundedPreceding, -1)
+    seen = instants.select(RECEIVED_AT, F.max("_day_max").over(earlier).alias("_seen"))
+    tagged = files.join(seen, RECEIVED_AT, "left")
+    return tagged.withColumn("late", F.coalesce(F.col("_seen") > F.col(DUMP_DAY), F.lit(False))).drop("_seen")
 
 
 def delivery_status(files: DataFrame) -> DataFrame:

@@ -266,3 +266,20 @@ def test_breakdown_is_cumulative_and_sizes_follow_the_log(spark, tmp_path):
     assert series == {("2025-01-01", "INSERT"): 2, ("2025-01-02", "INSERT"): 2, ("2025-01-02", "DELETE"): 1, ("2025-01-02", "UPDATE"): 1}
     sizes = {r[0].isoformat(): r[1] for r in rp.snapshot_sizes(store.log(), ADDRESS_KEY).collect()}
     assert sizes == {"2025-01-01": 2, "2025-01-02": 1}
+
+
+def test_lateness_ignores_simultaneous_arrivals(spark):
+    from snapdelta.sources.deliveries import delivery_status
+
+    rows = [
+        (1, 0, "2025-01-02", "2025-01-02 06:00:00"),
+        (2, 1, "2025-01-01", "2025-01-02 06:00:00"),
+        (3, 0, "2025-01-01", "2025-01-02 07:00:00"),
+        (4, 0, "2025-01-03", "2025-01-03 06:00:00"),
+        (5, 0, "2025-01-03", "2025-01-03 09:00:00"),
+    ]
+    files = spark.createDataFrame(rows, "file_id bigint, shard int, d string, r string").selectExpr(
+        "file_id", "shard", "cast(d as date) as dump_day", "cast(r as timestamp_ntz) as received_at"
+    )
+    status = {r["file_id"]: r["status"] for r in delivery_status(files).collect()}
+    assert status == {1: "integrated", 2: "integrated", 3: "rejected_late", 4: "superseded", 5: "integrated"}
