@@ -20,7 +20,7 @@ from snapdelta.operators.replay import replay_keyed
 from snapdelta.operators.snapshots import snapshot, snapshot_keyed
 from snapdelta.plans.store import ChangeStore
 from snapdelta.sources import tables
-from snapdelta.sources.deliveries import day_rows, delivery_status, unknown_files
+from snapdelta.sources.deliveries import day_file_ids, day_rows, delivery_status, unknown_files
 from snapdelta.sources.workspace import scratch
 from snapdelta.plans import sql_text as q
 
@@ -37,10 +37,22 @@ def _store_with_log(spark: SparkSession, tables_dir: str, name: str, encoding: s
     return store
 
 
+def delivered_rows(spark: SparkSession, tables_dir: str, day) -> DataFrame:
+    """Rows of a day's newest file per shard; a day without any delivered file is an error.
+
+    A header-only file is a valid empty table, but a missing delivery is not:
+    integrating it would log every key as deleted.
+    """
+    files = tables.manifest(spark, tables_dir)
+    if not day_file_ids(files, day):
+        raise ValueError(f"no file was delivered for {day}")
+    return day_rows(tables.dumps(spark, tables_dir), files, day)
+
+
 def integrate_day(spark: SparkSession, tables_dir: str, day=FIRST_DUMP_DAY, encoding: str = STRICT) -> DataFrame:
     """Integrate one day's dump into a store holding the existing log; returns that day's events."""
+    rows = delivered_rows(spark, tables_dir, day)
     store = _store_with_log(spark, tables_dir, "integrate", encoding)
-    rows = day_rows(tables.dumps(spark, tables_dir), tables.manifest(spark, tables_dir), day)
     result = store.integrate(rows, day)
     log.info("integrated %s: %d inserts, %d deletes, %d updates", result.day, result.insertions, result.deletions, result.updates)
     return store.events(day)
@@ -57,7 +69,7 @@ def first_load(spark: SparkSession, tables_dir: str, day=None) -> DataFrame:
     if day is None:
         day = files.agg(F.min(DUMP_DAY)).first()[0]
     store = ChangeStore(spark, scratch(spark, "baseline"))
-    result = store.integrate(day_rows(tables.dumps(spark, tables_dir), files, day), day)
+    result = store.integrate(delivered_rows(spark, tables_dir, day), day)
     log.info("baseline %s: %d inserts", result.day, result.insertions)
     return store.events(day)
 
@@ -100,9 +112,10 @@ def delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merge_day_into_latest(spark: SparkSession, tables_dir: str, day=FIRST_DUMP_DAY) -> DataFrame:
     """Rebuild the latest table from the log, then upsert one day's events into it."""
+    rows = delivered_rows(spark, tables_dir, day)
     store = _store_with_log(spark, tables_dir, "merge")
     store.rebuild_latest()
-    events = store.changes_for(day_rows(tables.dumps(spark, tables_dir), tables.manifest(spark, tables_dir), day), day)
+    events = store.changes_for(rows, day)
     store.replace_day(events, day)
     return store.merge_into_latest(store.events(day))
 

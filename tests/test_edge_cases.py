@@ -283,3 +283,11 @@ def test_lateness_ignores_simultaneous_arrivals(spark):
     )
     status = {r["file_id"]: r["status"] for r in delivery_status(files).collect()}
     assert status == {1: "integrated", 2: "integrated", 3: "rejected_late", 4: "superseded", 5: "integrated"}
+
+
+def test_a_day_without_any_delivery_is_refused(spark, sf_small):
+    from snapdelta.plans.integration import integrate_day
+
+    # no file was delivered for this day in the tables
+    with pytest.raises(ValueError):
+        integrate_day(spark, sf_small, "2025-03-08")
