@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapdelta.functions.columns import ADDRESS_KEY, ADDRESS_PAYLOAD, DAY, DELETE, HASH, INSERT, KEY_STRUCT, OPERATION, UPDATE
+from snapdelta.functions.columns import ADDRESS_KEY, ADDRESS_PAYLOAD, DAY, DELETE, HASH, INSERT, OPERATION, UPDATE
 from snapdelta.operators import replay as rp
 from snapdelta.operators.diff import diff_keyed
 from snapdelta.plans import sql_text as q
