@@ -7,7 +7,10 @@ Layout under the store root::
     rejected/             deliveries refused by a catch-up run, with the reason
 
 Integrating day D diffs D's deduplicated dump against the state *before* D,
-replayed from the log, then replaces the log folder of D and the latest table.
+then replaces the log folder of D and the latest table. The state before D is
+the latest table when a marker written after it says it holds the last logged
+day (and D is later); otherwise it is replayed from the log, which stays the
+source of truth.
 Because the baseline is always the log before D, rerunning a day (after a
 crash, or with a corrected redelivery) replaces that day's events instead of
 adding to them. Plain Parquet has no transaction across two folders, so a
@@ -50,6 +53,10 @@ from snapdelta.sources.deliveries import delivery_status, latest_files
 from snapdelta.sources.tables import as_day
 
 
+# Marker file inside the latest folder: the day and encoding the table holds.
+LATEST_MARK = "_snapdelta_day"
+
+
 class SchemaDriftError(ValueError):
     """A delivery whose columns differ from the store's payload."""
 
@@ -119,6 +126,21 @@ class ChangeStore:
     def rejected_path(self) -> str:
         return os.path.join(self.root, "rejected")
 
+    @property
+    def latest_mark(self) -> str:
+        return os.path.join(self.latest_path, LATEST_MARK)
+
+    def _mark_latest(self, day: dt.date) -> None:
+        """Record, after the latest table is complete, which day and encoding it holds."""
+        logio.write_text(self.spark, self.latest_mark, f"{day.isoformat()} {self.encoding}")
+
+    def _latest_holds(self) -> dt.date | None:
+        text = logio.read_text(self.spark, self.latest_mark)
+        if not text:
+            return None
+        day, _, encoding = text.strip().partition(" ")
+        return as_day(day) if encoding == self.encoding else None
+
     def days(self) -> list[dt.date]:
         """Ingested days, empty ones included."""
         return logio.logged_days(self.spark, self.log_root)
@@ -164,8 +186,18 @@ class ChangeStore:
         return deduplicate_keyed(fingerprinted, self.keys)
 
     def state_before(self, day: str | dt.date) -> DataFrame:
-        """The table before ``day``, replayed from the log, with fingerprints recomputed and the key struct."""
-        return state_with_fingerprint(events_before(self._log_or_empty(), day), self.keys, self.payload, self.encoding)
+        """The table before ``day`` with fingerprints and the key struct.
+
+        When ``day`` is after the last logged day and the latest table is marked
+        as holding that day, it is read directly: one scan instead of a replay
+        of the whole log. Otherwise the log before ``day`` is replayed and the
+        fingerprints recomputed.
+        """
+        d = as_day(day)
+        days = self.days()
+        if days and d > days[-1] and self._latest_holds() == days[-1]:
+            return with_key(self.latest(), self.keys)
+        return state_with_fingerprint(events_before(self._log_or_empty(), d), self.keys, self.payload, self.encoding)
 
     def _changes(self, new: DataFrame, day: dt.date) -> DataFrame:
         return diff_keyed(self.state_before(day), new, self.payload)
@@ -188,6 +220,7 @@ class ChangeStore:
             observed, counts = observed_counts(self._changes(new, d))
             self.replace_day(observed, d)
             new.select(*qcols(self.payload), HASH).write.mode("overwrite").parquet(self.latest_path)
+            self._mark_latest(d)
         finally:
             new.unpersist()
         m = counts.get
@@ -241,6 +274,7 @@ class ChangeStore:
                 self.replace_day(self._empty_log().drop(DAY), d)
         last = states.where(F.col(DUMP_DAY) == F.lit(todo[-1])).select(*qcols(self.payload), HASH)
         last.write.mode("overwrite").parquet(self.latest_path)
+        self._mark_latest(todo[-1])
         return todo
 
     def _record_rejections(self, status: DataFrame, start: dt.date | None) -> None:
@@ -271,6 +305,9 @@ class ChangeStore:
         """Recompute the latest table from the log (fingerprints recomputed) and replace it."""
         state = state_with_fingerprint(self.log(), self.keys, self.payload, self.encoding).select(*qcols(self.payload), HASH)
         state.write.mode("overwrite").parquet(self.latest_path)
+        days = self.days()
+        if days:
+            self._mark_latest(days[-1])
         return self.latest()
 
     def merge_into_latest(self, events: DataFrame) -> DataFrame:

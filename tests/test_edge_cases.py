@@ -291,3 +291,22 @@ def test_a_day_without_any_delivery_is_refused(spark, sf_small):
     # no file was delivered for this day in the tables
     with pytest.raises(ValueError):
         integrate_day(spark, sf_small, "2025-03-08")
+
+
+def test_previous_state_comes_from_latest_only_when_it_is_marked_current(spark, tmp_path):
+    store = store_at(spark, tmp_path)
+    store.integrate(frame(spark, [address("k1", "01001", "1")]), "2025-01-01")
+    store.integrate(frame(spark, [address("k1", "01001", "2")]), "2025-01-02")
+
+    def reads_log(df) -> bool:
+        return "operation" in df._jdf.queryExecution().executedPlan().toString()
+
+    assert not reads_log(store.state_before("2025-01-03"))
+    assert reads_log(store.state_before("2025-01-02"))
+    snapshot_of_day1 = store.as_of("2025-01-01")
+    snapshot_of_day1.write.mode("overwrite").parquet(str(tmp_path / "copy"))
+    spark.read.parquet(str(tmp_path / "copy")).transform(lambda d: with_fingerprint(d, ADDRESS_PAYLOAD)).write.mode(
+        "overwrite"
+    ).parquet(store.latest_path)
+    assert reads_log(store.state_before("2025-01-03"))
+    assert store.state_before("2025-01-03").first()["numero"] == "2"
