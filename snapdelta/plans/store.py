@@ -272,8 +272,9 @@ class ChangeStore:
         for d in todo:
             if d not in written:
                 self.replace_day(self._empty_log().drop(DAY), d)
-        last = states.where(F.col(DUMP_DAY) == F.lit(todo[-1])).select(*qcols(self.payload), HASH)
-        last.write.mode("overwrite").parquet(self.latest_path)
+        last_files = [r[0] for r in latest_files(files, [todo[-1]], accepted_only=True).select(FILE_ID).collect()]
+        last = self._prepare(dumps.where(F.col(FILE_ID).isin(last_files)))
+        last.select(*qcols(self.payload), HASH).write.mode("overwrite").parquet(self.latest_path)
         self._mark_latest(todo[-1])
         return todo
 
