@@ -185,6 +185,7 @@ def test_untouched_key_survives_compaction_and_every_replay(spark, tmp_path):
     before = {d: sorted(map(tuple, store.as_of(d).collect())) for d in days[1:]}
     compacted = store.compact("2025-01-02")
     assert compacted.where(F.col("day") < F.lit("2025-01-02").cast("date")).count() == 0
+    assert any(n.startswith("_log-retired-") for n in os.listdir(store.root))
     for d in days[1:]:
         assert sorted(map(tuple, store.as_of(d).collect())) == before[d]
         assert store.as_of(d).where(F.col("cle_interop") == "k0").count() == 1

@@ -100,3 +100,14 @@ def test_current_table_from_a_streamed_log(spark, tmp_path):
     store.integrate(frame(spark, [address("k4", "01001", "4")]), "2025-01-03")
     table.start(store.log_root, str(tmp_path / "cp")).awaitTermination()
     assert as_set(table.current()) == as_set(store.as_of("2025-01-03"))
+
+
+def test_rerunning_the_whole_catch_up_leaves_the_same_log(spark, tmp_path):
+    files = manifest(spark)
+    store = ChangeStore(spark, str(tmp_path / "store"))
+    store.integrate_deliveries(all_rows(spark), files)
+    first_log, first_latest = as_set(store.log()), as_set(store.latest())
+    store.integrate_deliveries(all_rows(spark), files)
+    assert as_set(store.log()) == first_log
+    assert as_set(store.latest()) == first_latest
+    assert [d.day for d in store.days()] == [1, 2, 3, 5]
