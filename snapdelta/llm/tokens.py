@@ -8,16 +8,18 @@ ids of the words it has met, up to ``CACHED_WORDS``, and starts anew beyond that
 from __future__ import annotations
 
 import os
-import re
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 
 WORD_TOKENIZER = "word_bpe_49k.json"
-CACHED_WORDS = 800_000
-#: Sentence marks after a letter or digit are tokens of their own, so words are kept without them.
-WORD_AND_MARKS = re.compile(rb"(.*[A-Za-z0-9])([.,;:!?*#$%&]+)", re.DOTALL)
+CACHED_WORDS = 600_000
+#: Words that go through the library in one call.
+ENCODED_WORDS = 5_000
+#: Sentence marks after a letter or digit are tokens of their own, so words are encoded without them.
+MARKS = b".,;:!?*#$%&"
 
 
 def tokenizer_path(name: str = WORD_TOKENIZER) -> str:
@@ -67,28 +69,31 @@ class TextEncoder:
         self._learn(new)
 
     def _learn(self, words) -> None:
-        new = set(words) - self.words.keys()
-        parts = {word: self._parts(word) for word in new}
-        stems = list({part for own in parts.values() for part in own} - self.words.keys())
-        self.words.update(zip(stems, self._encode_words([stem.decode() for stem in stems]), strict=True))
-        for word, own in parts.items():
-            self.words[word] = b"".join(map(self.words.__getitem__, own))
-
-    @staticmethod
-    def _parts(word: bytes) -> tuple[bytes, ...]:
-        if b"<|" in word or b"|>" in word:  # may be a control token, which is told by its exact spelling
-            return (word,)
-        word = word.lower()
-        return found.groups() if (found := WORD_AND_MARKS.fullmatch(word)) else (word,)
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
+        known = self.words
+        known[b""] = b""
+        cut = []
+        for word in set(words) - known.keys():
+            if b"<|" in word or b"|>" in word:  # may be a control token, which is told by its exact spelling
+                cut.append((word, word, b""))
+                continue
+            lower = word.lower()
+            stem = lower.rstrip(MARKS)
+            if not stem[-1:].isalnum():
+                stem = lower
+            cut.append((word, stem, lower[len(stem) :]))
+        new = list({part for _, *parts in cut for part in parts} - known.keys())
+        for at in range(0, len(new), ENCODED_WORDS):
+            own = new[at : at + ENCODED_WORDS]
+            known.update(zip(own, self._encode_words(own), strict=True))
+        known.update({word: known[stem] + known[marks] for word, stem, marks in cut})
+
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
         """The ids of each word, from one encoding of all of them joined by spaces."""
-        if not words:
-            return []
-        encoding = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        joined = b" ".join(words).decode()
+        encoding = self.tokenizer.encode(joined, add_special_tokens=False)
         ids = np.asarray(encoding.ids, dtype="<u4")
-        starts = np.cumsum([0, *(len(word) + 1 for word in words)])
-        token_starts = np.fromiter((start for start, _ in encoding.offsets), np.int64, len(ids))
+        starts = np.cumsum([0, *(len(word) + 1 for word in joined.split(" "))])
+        token_starts = np.fromiter(chain.from_iterable(encoding.offsets), np.int64, 2 * len(ids))[::2]
         bounds = 4 * np.searchsorted(token_starts, starts)
         packed = ids.tobytes()
         return [packed[a:b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
