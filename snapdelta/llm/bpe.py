@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapdelta.llm.tokens import CACHED_WORDS, load_tokenizer, text_bytes, tokenizer_path
+from snapdelta.llm.tokens import CACHED_WORDS, load_tokenizer, sliced, text_bytes, tokenizer_path
 from snapdelta.sources.tables import read_table
 
 ENCODED = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
@@ -171,7 +171,7 @@ def encode_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
 
     def encode(batches):
         encoder = trie_encoder(tokenizer)
-        for batch in batches:
+        for batch in sliced(batches):
             texts = text_bytes(batch.column(1))
             encoder.prepare(texts)
             counts, ids_digests, text_digests = [], [], []

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from snapdelta.llm.tokens import text_bytes, text_encoder, tokenizer_path
+from snapdelta.llm.tokens import sliced, text_bytes, text_encoder, tokenizer_path
 from snapdelta.sources.tables import read_table
 from snapdelta.sources.workspace import scratch
 
@@ -41,7 +41,7 @@ def cut_documents(documents: DataFrame, tokenizer: str, capacity: int = SEQUENCE
 
     def cut(batches):
         encoder, end = text_encoder(tokenizer), end_id.to_bytes(4, "little")
-        for batch in batches:
+        for batch in sliced(batches):
             texts, rows = text_bytes(batch.column(1)), []
             encoder.prepare(texts)
             for doc_id, text in zip(batch.column(0).to_pylist(), texts, strict=True):

@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from snapdelta.llm.tokens import text_bytes, text_encoder, tokenizer_path
+from snapdelta.llm.tokens import sliced, text_bytes, text_encoder, tokenizer_path
 from snapdelta.sources.tables import read_table
 from snapdelta.sources.workspace import scratch
 
@@ -41,7 +41,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
     def encode(batches):
         encoder, end = text_encoder(tokenizer), end_id.to_bytes(4, "little")
         file_no, start = TaskContext.get().partitionId(), 0
-        for batch in batches:
+        for batch in sliced(batches):
             texts = text_bytes(batch.column(1))
             encoder.prepare(texts)
             packed = [encoder.encode(text) + end for text in texts]

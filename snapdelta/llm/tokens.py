@@ -18,6 +18,7 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 CACHED_WORDS = 600_000
 #: Words that go through the library in one call.
 ENCODED_WORDS = 5_000
+BATCH_ROWS = 1_000
 #: Sentence marks after a letter or digit are tokens of their own, so words are encoded without them.
 MARKS = b".,;:!?*#$%&"
 
@@ -32,6 +33,13 @@ def text_bytes(column: pa.Array) -> list[bytes]:
     return [x or b"" for x in column.cast(pa.binary()).to_pylist()]
 
 
+def sliced(batches, rows: int = BATCH_ROWS):
+    """The record batches cut into smaller ones, so that few texts are in memory as Python objects at a time."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 @lru_cache(maxsize=4)
 def load_tokenizer(path: str):
     """The tokenizer in ``path``, without the truncation and padding that its file may ask for."""
