@@ -8,10 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-
-def data_root() -> str:
-    """Folder holding the sf0.001, sf0.01, sf0.1 and odd table folders (required)."""
-    return os.environ["TEST_DATA_DIR"]
+from table_folders import data_root
 
 
 @pytest.fixture(scope="session")

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from compare import duck
-from conftest import data_root
+from table_folders import data_root
 from snapdelta.plans import estimates
 from snapdelta.plans.sql_text import LAST_DAY, PAYLOAD, snapshot
 

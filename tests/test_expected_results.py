@@ -7,7 +7,7 @@ import os
 import pytest
 
 from compare import assert_same_rows, duck
-from conftest import data_root
+from table_folders import data_root
 from snapdelta.plans import dump_audits, dump_diffs, dump_series, integration, log_history, reports
 
 CASES = [
