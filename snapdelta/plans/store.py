@@ -267,6 +267,8 @@ class ChangeStore:
             ),
         )
         changes = series_changes(all_states, calendar, self.payload).where(F.col(DAY) > F.lit(initial_day))
+        for d in set(self.days()).intersection(todo):  # a corrected day may have no event left to replace its old ones
+            self.replace_day(self._empty_log().drop(DAY), d)
         logio.write_days(changes.select(*qcols(self.payload), HASH, OPERATION, DAY), self.log_root)
         written = set(self.days())
         for d in todo:

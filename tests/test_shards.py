@@ -57,3 +57,19 @@ def test_catch_up_over_shards(spark, tmp_path):
     for day in ("2025-01-01", "2025-01-02"):
         daily.integrate(snapshot(dumps, files, day).drop("hash_value"), day)
     assert sorted(map(repr, daily.log().collect())) == sorted(map(repr, store.log().collect()))
+
+
+def test_a_correction_without_changes_empties_its_day(spark, tmp_path):
+    both = [address("k1", "01001", "1"), address("k2", "01001", "2")]
+    deliveries = [(1, 1, 6, both), (2, 2, 30, both[:1]), (3, 2, 33, both)]  # file 3 brings k2 back
+    store = ChangeStore(spark, str(tmp_path / "store"))
+    for known in (2, 3):
+        dumps, manifest = None, []
+        for fid, day, hour, rows in deliveries[:known]:
+            part = frame(spark, rows).select(F.lit(fid).cast("bigint").alias(FILE_ID), *ADDRESS_PAYLOAD)
+            dumps = part if dumps is None else dumps.unionByName(part)
+            manifest.append((fid, 0, dt.date(2025, 1, day), dt.datetime(2025, 1, 1) + dt.timedelta(hours=hour), f"f{fid}", None))
+        schema = "file_id bigint, shard int, dump_day date, received_at timestamp_ntz, file_name string, supersedes bigint"
+        store.integrate_deliveries(dumps, spark.createDataFrame(manifest, schema))
+    assert store.events("2025-01-02").count() == 0
+    assert keys(store.as_of("2025-01-02")) == [("k1", "1"), ("k2", "2")]
