@@ -16,8 +16,13 @@ from snapdelta.sources.workspace import scratch
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop the documents that the rules learnt from ``labels`` reject."""
+    """Drop the documents that the rules learnt from ``labels`` reject.
+
+    The observed metrics report how many were judged and kept. They also stop Spark from
+    moving the filter below the counts, where each rule would compute them anew.
+    """
     judged = quality_rules.apply_rules(docs, read_table(spark, tables_dir, "labels"))
+    judged = judged.observe("quality rules", F.count("*").alias("judged"), F.count_if("kept").alias("kept"))
     return judged.where("kept").select(*docs.columns)
 
 
