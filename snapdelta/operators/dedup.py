@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapdelta.functions.columns import HASH, KEY_STRUCT, qcol
+from snapdelta.functions.columns import HASH, KEY_STRUCT, qcol, qcols
 
 
 def key_struct(keys: Sequence[str]) -> Column:
@@ -45,13 +45,18 @@ def smallest_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Colu
     return folded.select(*[qcol(g) for g in group], *[F.col("__min.__row").getField(c).alias(c) for c in rest])
 
 
-def deduplicate_keyed(df: DataFrame, keys: Sequence[str], by: Sequence[str] = (), order_by: Sequence[Column] = ()) -> DataFrame:
+def deduplicate_keyed(
+    df: DataFrame, keys: Sequence[str], by: Sequence[str] = (), order_by: Sequence[Column] = (), keep: Sequence[str] | None = None
+) -> DataFrame:
     """Keep, per key (and per ``by`` columns), the row first by ``order_by`` then smallest ``hash_value``.
 
     The result keeps the key struct column so that a following join on it needs
-    no new shuffle.
+    no new shuffle. With ``keep``, only those columns and ``hash_value`` are
+    shuffled beside the key; Spark can't leave columns out of the minimum itself.
     """
     keyed = with_key(df, keys)
+    if keep is not None:
+        keyed = keyed.select(*qcols([*by, KEY_STRUCT, *keep, HASH]))
     return smallest_per_group(keyed, [*by, KEY_STRUCT], [*order_by, F.col(HASH)])
 
 

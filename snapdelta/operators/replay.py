@@ -54,8 +54,14 @@ def events_before(log: DataFrame, day: str | dt.date) -> DataFrame:
 
 
 def latest_events_keyed(log: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key, its event on its latest day (with the key struct)."""
-    return smallest_per_group(with_key(log, keys), [KEY_STRUCT], [_latest_day_first(), *same_day_order(log)])
+    """Per key, its event on its latest day (with the key struct).
+
+    The row's own columns, put in the order that decides between events of one day,
+    break the ties, so that every column is shuffled once.
+    """
+    decisive = log.select(*same_day_order(log), DAY)
+    latest = smallest_per_group(with_key(decisive, keys), [KEY_STRUCT], [_latest_day_first()])
+    return latest.select(KEY_STRUCT, *qcols(log.columns))
 
 
 def latest_events(log: DataFrame, keys: Sequence[str], until: str | dt.date | None = None) -> DataFrame:
@@ -114,7 +120,8 @@ def breakdown_series(log: DataFrame) -> DataFrame:
 
 def daily_events_keyed(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One deciding event per key and day (with the key struct)."""
-    return smallest_per_group(with_key(log, keys), [KEY_STRUCT, DAY], same_day_order(log))
+    decisive = log.select(*same_day_order(log), DAY)
+    return smallest_per_group(with_key(decisive, keys), [KEY_STRUCT, DAY], []).select(KEY_STRUCT, *qcols(log.columns))
 
 
 def snapshot_sizes(log: DataFrame, keys: Sequence[str]) -> DataFrame:

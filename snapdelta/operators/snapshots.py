@@ -28,10 +28,11 @@ def snapshot_keyed(
     payload: Sequence[str] = ADDRESS_PAYLOAD,
     encoding: str = STRICT,
     accepted_only: bool = False,
+    keep: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Snapshot of ``day`` with payload, ``hash_value`` and the key struct."""
+    """Snapshot of ``day`` with payload (or only the ``keep`` columns of it), ``hash_value`` and the key struct."""
     rows = day_rows(dumps, files, day, accepted_only).select(*qcols(payload))
-    return deduplicate_keyed(with_fingerprint(rows, payload, encoding), keys)
+    return deduplicate_keyed(with_fingerprint(rows, payload, encoding), keys, keep=keep)
 
 
 def snapshot(
@@ -42,9 +43,10 @@ def snapshot(
     payload: Sequence[str] = ADDRESS_PAYLOAD,
     encoding: str = STRICT,
     accepted_only: bool = False,
+    keep: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Snapshot of ``day``: payload and ``hash_value``, one row per key."""
-    return snapshot_keyed(dumps, files, day, keys, payload, encoding, accepted_only).drop(KEY_STRUCT)
+    """Snapshot of ``day``: payload (or only the ``keep`` columns of it) and ``hash_value``, one row per key."""
+    return snapshot_keyed(dumps, files, day, keys, payload, encoding, accepted_only, keep).drop(KEY_STRUCT)
 
 
 def snapshot_keys(dumps: DataFrame, files: DataFrame, day: str | dt.date, keys: Sequence[str] = ADDRESS_KEY) -> DataFrame:
@@ -68,11 +70,12 @@ def daily_states(
     payload: Sequence[str] = ADDRESS_PAYLOAD,
     encoding: str = STRICT,
     accepted_only: bool = False,
+    keep: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Every day's snapshot at once: ``dump_day``, key struct, payload and ``hash_value``.
+    """Every day's snapshot at once: ``dump_day``, key struct, payload (or only the ``keep`` columns of it) and ``hash_value``.
 
     The rows of all days are read in one scan and deduplicated per key and day
     with a partial top-1 before the shuffle.
     """
     rows = all_day_rows(dumps, files, accepted_only).select(F.col(DUMP_DAY), *qcols(payload))
-    return deduplicate_keyed(with_fingerprint(rows, payload, encoding), keys, by=[DUMP_DAY])
+    return deduplicate_keyed(with_fingerprint(rows, payload, encoding), keys, by=[DUMP_DAY], keep=keep)

@@ -49,7 +49,7 @@ def deleted_addresses(spark: SparkSession, tables_dir: str, old_day=OLD_DAY, new
 def updated_addresses(spark: SparkSession, tables_dir: str, old_day=OLD_DAY, new_day=NEW_DAY) -> DataFrame:
     """New rows of keys present on both days whose fingerprints differ (any byte counts)."""
     dumps, files = _sides(spark, tables_dir)
-    old = snapshot_keyed(dumps, files, old_day).select(KEY_STRUCT, F.col(HASH).alias("__old_hash"))
+    old = snapshot_keyed(dumps, files, old_day, keep=[]).select(KEY_STRUCT, F.col(HASH).alias("__old_hash"))
     new = snapshot_keyed(dumps, files, new_day)
     return new.join(old, KEY_STRUCT).where(F.col(HASH) != F.col("__old_hash")).select(*_OUT)
 
@@ -57,7 +57,7 @@ def updated_addresses(spark: SparkSession, tables_dir: str, old_day=OLD_DAY, new
 def change_counts(spark: SparkSession, tables_dir: str, old_day=OLD_DAY, new_day=NEW_DAY) -> DataFrame:
     """One row of insertions, deletions and updates between two days; only keys and fingerprints travel."""
     dumps, files = _sides(spark, tables_dir)
-    return diffs.change_counts_keyed(snapshot_keyed(dumps, files, old_day), snapshot_keyed(dumps, files, new_day))
+    return diffs.change_counts_keyed(snapshot_keyed(dumps, files, old_day, keep=[]), snapshot_keyed(dumps, files, new_day, keep=[]))
 
 
 def address_changes(spark: SparkSession, tables_dir: str, old_day=OLD_DAY, new_day=NEW_DAY) -> DataFrame:

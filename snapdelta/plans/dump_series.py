@@ -26,7 +26,7 @@ TOP_COMMUNES = 20
 
 def _changes(spark: SparkSession, tables_dir: str, attach=(), with_back_to: bool = False, with_previous: bool = False):
     dumps, files = tables.dumps(spark, tables_dir), tables.manifest(spark, tables_dir)
-    states = daily_states(dumps, files)
+    states = daily_states(dumps, files, keep=list(attach))
     calendar = dump_days(files)
     changes = series_changes(states, calendar, ADDRESS_PAYLOAD, with_back_to, list(attach), with_previous)
     return states, calendar, changes

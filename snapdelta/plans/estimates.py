@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapdelta.functions.codes import DEPARTMENT, department
-from snapdelta.functions.columns import ADDRESS_KEY, ADDRESS_PAYLOAD, COMMUNE_CODE, DUMP_DAY
+from snapdelta.functions.columns import ADDRESS_KEY, COMMUNE_CODE, DUMP_DAY
 from snapdelta.operators import estimates as est
 from snapdelta.operators.snapshots import snapshot
 from snapdelta.sources import tables
@@ -40,6 +40,6 @@ def large_communes(spark: SparkSession, tables_dir: str, at_least: float = MIN_S
 
 def commune_size_quantiles(spark: SparkSession, tables_dir: str, day=None) -> DataFrame:
     """Median and 90th percentile of addresses per commune, within each department of the latest snapshot."""
-    latest = snapshot(tables.dumps(spark, tables_dir), tables.manifest(spark, tables_dir), day).select(*ADDRESS_PAYLOAD)
+    latest = snapshot(tables.dumps(spark, tables_dir), tables.manifest(spark, tables_dir), day, keep=[COMMUNE_CODE])
     per_commune = latest.groupBy(department(COMMUNE_CODE).alias(DEPARTMENT), COMMUNE_CODE).agg(F.count("*").alias("n"))
     return est.quantiles_per_group(per_commune, DEPARTMENT, "n", (0.5, 0.9), ("p50", "p90"))

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,7 +76,7 @@ def breakdown_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def table_size_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of addresses present after replay to each day of the log."""
-    return rp.snapshot_sizes(_log(spark, tables_dir), ADDRESS_KEY)
+    return rp.snapshot_sizes(_log(spark, tables_dir).select(*ADDRESS_KEY, HASH, OPERATION, DAY), ADDRESS_KEY)
 
 
 def validity_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,17 +123,17 @@ def table_as_of(spark: SparkSession, tables_dir: str, day=LAST_LOG_DAY) -> DataF
     Before exporting, the number of events to replay and their breakdown per
     operation are logged.
     """
-    store = _store(spark, tables_dir, "as-of")
-    events = rp.events_until(store.log(), day)
+    events = rp.events_until(_log(spark, tables_dir), day)
     breakdown = {r[OPERATION]: r["count"] for r in rp.operation_breakdown(events).collect()}
     log.info("replaying %d events up to %s: %s", sum(breakdown.values()), day, breakdown)
-    return store.export(day, scratch(spark, "as-of-export"))
+    return export_as_of(spark, tables_dir, day)
 
 
 def export_as_of(spark: SparkSession, tables_dir: str, day=EXPORT_DAY) -> DataFrame:
-    """Export the table as of ``day`` to a folder outside the store, payload only, and read it back."""
-    store = _store(spark, tables_dir, "export")
-    return store.export(day, os.path.join(scratch(spark, "export"), "dump"))
+    """Export the table as of ``day`` to a new folder, payload only, and read it back."""
+    path = scratch(spark, "export")
+    rp.as_of(_log(spark, tables_dir), day, ADDRESS_KEY, ADDRESS_PAYLOAD).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def compact_log(spark: SparkSession, tables_dir: str, cutoff=COMPACTION_CUTOFF) -> DataFrame:

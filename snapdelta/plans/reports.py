@@ -25,12 +25,12 @@ AS_OF_DAY = dt.date(2025, 2, 26)
 TOP = 10
 
 
-def _latest(spark: SparkSession, tables_dir: str, day=None) -> DataFrame:
-    return snapshot(tables.dumps(spark, tables_dir), tables.manifest(spark, tables_dir), day).select(*ADDRESS_PAYLOAD)
+def _latest(spark: SparkSession, tables_dir: str, day=None, columns=ADDRESS_PAYLOAD) -> DataFrame:
+    return snapshot(tables.dumps(spark, tables_dir), tables.manifest(spark, tables_dir), day, keep=columns).select(*columns)
 
 
 def _counts(spark: SparkSession, tables_dir: str, day=None) -> DataFrame:
-    return rep.code_counts(_latest(spark, tables_dir, day), COMMUNE_CODE)
+    return rep.code_counts(_latest(spark, tables_dir, day, [COMMUNE_CODE]), COMMUNE_CODE)
 
 
 def with_department(spark: SparkSession, tables_dir: str, day=None) -> DataFrame:
@@ -45,7 +45,7 @@ def department_stats(spark: SparkSession, tables_dir: str, day=None) -> DataFram
 
 def overseas_department_stats(spark: SparkSession, tables_dir: str, day=None) -> DataFrame:
     """Department statistics with the three-character overseas departments kept apart."""
-    return rep.department_stats(_latest(spark, tables_dir, day), COMMUNE_CODE, department_overseas(COMMUNE_CODE))
+    return rep.department_stats(_latest(spark, tables_dir, day, [COMMUNE_CODE]), COMMUNE_CODE, department_overseas(COMMUNE_CODE))
 
 
 def department_summary(spark: SparkSession, tables_dir: str, day=None) -> DataFrame:
@@ -100,9 +100,9 @@ def stage_row_counts(spark: SparkSession, tables_dir: str, day=None) -> DataFram
     events = tables.change_log(spark, tables_dir)
     parts = [
         dumps.select(F.lit("dump_rows").alias("stage")),
-        _latest(spark, tables_dir, day).select(F.lit("addresses").alias("stage")),
+        _latest(spark, tables_dir, day, []).select(F.lit("addresses").alias("stage")),
         events.select(F.lit("log_events").alias("stage")),
-        rp.replay_keyed(events.select(*ADDRESS_PAYLOAD, HASH, OPERATION, DAY), ADDRESS_KEY).select(F.lit("rebuilt_rows").alias("stage")),
+        rp.replay_keyed(events.select(*ADDRESS_KEY, HASH, OPERATION, DAY), ADDRESS_KEY).select(F.lit("rebuilt_rows").alias("stage")),
     ]
     tagged = parts[0]
     for p in parts[1:]:

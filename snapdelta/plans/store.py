@@ -3,8 +3,9 @@
 Layout under the store root::
 
     log/day=YYYY-MM-DD/   change events of each ingested day (the source of truth)
+    log-N/                the log after its Nth compaction; the newest finished one counts
     latest/               the current table with its fingerprints (a cache)
-    rejected/             deliveries refused by a catch-up run, with the reason
+    deliveries/           files that catch-up runs have seen, with the reason if refused
 
 Integrating day D diffs D's deduplicated dump against the state *before* D,
 then replaces the log folder of D and the latest table. The state before D is
@@ -55,6 +56,8 @@ from snapdelta.sources.tables import as_day
 
 # Marker file inside the latest folder: the day and encoding the table holds.
 LATEST_MARK = "_snapdelta_day"
+# Marker file inside a compacted log, written last: the log is complete and in force.
+COMPACTED_MARK = "_snapdelta_compacted"
 
 
 class SchemaDriftError(ValueError):
@@ -114,8 +117,19 @@ class ChangeStore:
         self.encoding = encoding
 
     # -- layout -------------------------------------------------------------
+    def _compactions(self) -> list[int]:
+        """Numbers of the compacted logs, unfinished ones included, ascending."""
+        return logio.numbered_folders(self.spark, self.root, "log-")
+
+    def _compacted_root(self, number: int) -> str:
+        return os.path.join(self.root, f"log-{number}")
+
     @property
     def log_root(self) -> str:
+        """Folder of the log in force: that of the newest finished compaction, or the first log."""
+        for number in reversed(self._compactions()):
+            if logio.path_exists(self.spark, os.path.join(self._compacted_root(number), COMPACTED_MARK)):
+                return self._compacted_root(number)
         return os.path.join(self.root, "log")
 
     @property
@@ -123,8 +137,8 @@ class ChangeStore:
         return os.path.join(self.root, "latest")
 
     @property
-    def rejected_path(self) -> str:
-        return os.path.join(self.root, "rejected")
+    def deliveries_path(self) -> str:
+        return os.path.join(self.root, "deliveries")
 
     @property
     def latest_mark(self) -> str:
@@ -244,7 +258,7 @@ class ChangeStore:
         accepted_days = sorted(r[0] for r in accepted.select(DUMP_DAY).distinct().collect())
         start = logged[-1] if logged else None
         todo = [d for d in accepted_days if start is None or d >= start]
-        self._record_rejections(status, start)
+        self._record_deliveries(status, start)
         if not todo:
             return []
         base_log = self._log_or_empty()
@@ -280,15 +294,19 @@ class ChangeStore:
         self._mark_latest(todo[-1])
         return todo
 
-    def _record_rejections(self, status: DataFrame, start: dt.date | None) -> None:
+    def _record_deliveries(self, status: DataFrame, start: dt.date | None) -> None:
+        """Add the files not seen by an earlier run; what is recorded of the others stays."""
         late = F.col("status") == "rejected_late"
         old = F.lit(False) if start is None else F.col(DUMP_DAY) < F.lit(start)
         reason = F.when(late, F.lit("a file of a later day was received earlier")).when(old, F.lit("day already in the log"))
-        rejected = status.select(FILE_ID, "shard", DUMP_DAY, "received_at", reason.alias("reason")).where(F.col("reason").isNotNull())
-        rejected.write.mode("overwrite").parquet(self.rejected_path)
+        seen = status.select(FILE_ID, "shard", DUMP_DAY, "received_at", reason.alias("reason"))
+        if logio.path_exists(self.spark, os.path.join(self.deliveries_path, "_SUCCESS")):
+            seen = seen.join(self.spark.read.parquet(self.deliveries_path).select(FILE_ID), FILE_ID, "left_anti")
+        seen.write.mode("append").parquet(self.deliveries_path)
 
     def rejected(self) -> DataFrame:
-        return self.spark.read.parquet(self.rejected_path)
+        """Files refused by catch-up runs, with the reason."""
+        return self.spark.read.parquet(self.deliveries_path).where(F.col("reason").isNotNull())
 
     # -- reading history --------------------------------------------------------
     def as_of(self, day: str | dt.date) -> DataFrame:
@@ -332,28 +350,19 @@ class ChangeStore:
     def compact(self, cutoff: str | dt.date) -> DataFrame:
         """Fold all events up to ``cutoff`` into one baseline day, replacing the log as a whole.
 
-        The compacted log is written to a new folder first; only when it is
-        complete is it swapped in place of the old one (two renames), so a
-        failure leaves the old log untouched. The old log is kept beside it,
-        under ``_log-retired-*``, for the operator to remove once checked.
+        The compacted log is written to a folder of its own and comes into force by
+        a marker file written last, so a failure at any point leaves the old log in
+        force and complete. The old log stays beside it, for the operator to remove
+        once checked.
         """
         c = as_day(cutoff)
         new_log = compacted(self.log(), c, self.keys, self.payload, self.encoding)
-        staging = os.path.join(self.root, f"_log-{uuid.uuid4().hex[:12]}")
-        logio.write_days(new_log, staging)
-        retired = os.path.join(self.root, f"_log-retired-{uuid.uuid4().hex[:12]}")
-        _rename(self.spark, self.log_root, retired)
-        _rename(self.spark, staging, self.log_root)
+        target = self._compacted_root(max(self._compactions(), default=0) + 1)
+        logio.write_days(new_log, target)
+        logio.write_text(self.spark, os.path.join(target, COMPACTED_MARK), c.isoformat())
         return self.log()
 
 
-def _rename(spark: SparkSession, src: str, dst: str) -> None:
-    fs, s = logio._fs(spark, src)
-    _, d = logio._fs(spark, dst)
-    if not fs.rename(s, d):
-        raise OSError(f"could not rename {src} to {dst}")
-
-
 def _remove(spark: SparkSession, path: str) -> None:
     """Delete a folder this store created itself in the same call."""
     fs, p = logio._fs(spark, path)

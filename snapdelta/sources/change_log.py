@@ -67,6 +67,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def numbered_folders(spark: SparkSession, root: str, prefix: str) -> list[int]:
+    """Numbers of the folders in ``root`` named ``prefix`` and a number, ascending."""
+    fs, p = _fs(spark, root)
+    names = [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
+    return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix) and name.removeprefix(prefix).isdigit())
+
+
 def logged_days(spark: SparkSession, root: str) -> list[dt.date]:
     """Days recorded in the log, from its folder names (empty days included), ascending."""
     fs, p = _fs(spark, root)

@@ -43,14 +43,16 @@ def late_files(files: DataFrame) -> DataFrame:
 
 
 def delivery_status(files: DataFrame) -> DataFrame:
-    """Manifest with ``status``: integrated, superseded by a redelivery, or rejected as late."""
+    """Manifest with ``status``: integrated, superseded by a later redelivery, or rejected as late.
+
+    Of files received at the same instant none supersedes the other.
+    """
     tagged = late_files(files)
-    newest_first = Window.partitionBy(SHARD, DUMP_DAY, "late").orderBy(F.desc(RECEIVED_AT), F.desc(FILE_ID))
-    rank = F.row_number().over(newest_first)
+    newest = F.max(RECEIVED_AT).over(Window.partitionBy(SHARD, DUMP_DAY, "late"))
     status = (
         F.when(F.col("late"), F.lit(REJECTED_LATE))
-        .when(rank == 1, F.lit(INTEGRATED))
-        .otherwise(F.lit(SUPERSEDED))
+        .when(F.col(RECEIVED_AT) < newest, F.lit(SUPERSEDED))
+        .otherwise(F.lit(INTEGRATED))
     )
     return tagged.withColumn("status", status).drop("late")
 

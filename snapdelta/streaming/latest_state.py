@@ -6,7 +6,9 @@ same-day tie-break of :mod:`snapdelta.operators.replay`) as a ``min`` over a
 struct whose first field is the negated day number; Spark keeps that state in
 its checkpointed state store, so it survives restarts. Each micro-batch gets the
 updated keys and folds them into the current table, which is written as a new
-version folder; readers take the newest complete version.
+version folder; readers take the newest complete version. A micro-batch that is
+handled again after a crash starts from the version before its own, never from
+the one it replaces.
 """
 
 from __future__ import annotations
@@ -44,29 +46,34 @@ class CurrentTable:
         self.payload = tuple(payload)
 
     def _versions(self) -> list[int]:
+        """Numbers of the versions whose write was finished, ascending."""
         if not path_exists(self.spark, self.root):
             return []
         jvm = self.spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(self.root)
         fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         names = [s.getPath().getName() for s in fs.listStatus(p)]
-        return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith(f"{VERSION}=") and not n.endswith("_tmp"))
+        numbers = sorted(int(n.split("=", 1)[1]) for n in names if n.startswith(f"{VERSION}="))
+        return [n for n in numbers if path_exists(self.spark, os.path.join(self._version_path(n), "_SUCCESS"))]
 
-    def current(self) -> DataFrame:
-        """The newest version of the table (payload only); empty before the first batch."""
-        versions = self._versions()
+    def _version_path(self, number: int) -> str:
+        return os.path.join(self.root, f"{VERSION}={number}")
+
+    def current(self, before: int | None = None) -> DataFrame:
+        """The newest complete version of the table (payload only), or the newest below ``before``; empty if there is none."""
+        versions = [n for n in self._versions() if before is None or n < before]
         if not versions:
             return self.spark.createDataFrame([], ", ".join(f"`{c}` string" for c in self.payload))
-        return self.spark.read.parquet(os.path.join(self.root, f"{VERSION}={versions[-1]}")).select(*qcols(self.payload))
+        return self.spark.read.parquet(self._version_path(versions[-1])).select(*qcols(self.payload))
 
     def handle(self, updates: DataFrame, batch_id: int) -> None:
         """Fold the keys updated by one micro-batch into a new version of the table."""
         changed = updates.select(KEY_STRUCT, "e.operation", *[F.col("e.row").getField(c).alias(c) for c in self.payload])
-        base = with_key(self.current(), self.keys)
+        base = with_key(self.current(before=batch_id), self.keys)
         kept = base.join(changed.select(KEY_STRUCT), KEY_STRUCT, "left_anti")
         present = changed.where(F.col(OPERATION) != DELETE)
         table = kept.select(*qcols(self.payload)).unionByName(present.select(*qcols(self.payload)))
-        table.write.mode("overwrite").parquet(os.path.join(self.root, f"{VERSION}={batch_id}"))
+        table.write.mode("overwrite").parquet(self._version_path(batch_id))
 
     def start(self, log_root: str, checkpoint: str, files_per_batch: int | None = None) -> StreamingQuery:
         """Stream the day folders under ``log_root``; stops once every file present is read.

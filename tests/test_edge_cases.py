@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -16,7 +17,9 @@ from snapdelta.operators import report as rep
 from snapdelta.operators.dedup import deduplicate
 from snapdelta.operators.diff import counts_of, diff
 from snapdelta.plans.store import ChangeStore, LateDayError, ReservedColumnError, SchemaDriftError
+from snapdelta.sources.change_log import logged_days
 from snapdelta.sources.csv_dumps import read_dump_csv
+from snapdelta.sources.deliveries import delivery_status
 
 
 def store_at(spark, tmp_path, name="store", **kw) -> ChangeStore:
@@ -185,7 +188,7 @@ def test_untouched_key_survives_compaction_and_every_replay(spark, tmp_path):
     before = {d: sorted(map(tuple, store.as_of(d).collect())) for d in days[1:]}
     compacted = store.compact("2025-01-02")
     assert compacted.where(F.col("day") < F.lit("2025-01-02").cast("date")).count() == 0
-    assert any(n.startswith("_log-retired-") for n in os.listdir(store.root))
+    assert len(logged_days(spark, os.path.join(store.root, "log"))) == len(days)  # the old log stays beside it
     for d in days[1:]:
         assert sorted(map(tuple, store.as_of(d).collect())) == before[d]
         assert store.as_of(d).where(F.col("cle_interop") == "k0").count() == 1
@@ -311,3 +314,34 @@ def test_previous_state_comes_from_latest_only_when_it_is_marked_current(spark,
     ).parquet(store.latest_path)
     assert reads_log(store.state_before("2025-01-03"))
     assert store.state_before("2025-01-03").first()["numero"] == "2"
+
+
+def test_compaction_broken_off_leaves_the_old_log_in_force(spark, tmp_path, monkeypatch):
+    store = store_at(spark, tmp_path)
+    steady = address("k0", "01001", "7")
+    for n, day in enumerate(["2025-01-01", "2025-01-02", "2025-01-03"]):
+        store.integrate(frame(spark, [steady, address("k1", "01001", str(n))]), day)
+    before = sorted(map(tuple, store.log().collect()))
+
+    def fail(*args):
+        raise OSError("made up for the test")
+
+    for step in ("write_days", "write_text"):
+        with monkeypatch.context() as broken:
+            broken.setattr(f"snapdelta.sources.change_log.{step}", fail)
+            with pytest.raises(OSError):
+                store.compact("2025-01-02")
+        assert sorted(map(tuple, ChangeStore(spark, store.root).log().collect())) == before
+    store.compact("2025-01-02")
+    reopened = ChangeStore(spark, store.root)
+    assert [d.day for d in reopened.days()] == [2, 3]
+    result = reopened.integrate(frame(spark, [steady]), "2025-01-04")
+    assert (result.insertions, result.deletions, result.updates) == (0, 1, 0)
+
+
+def test_files_received_at_one_instant_do_not_supersede_each_other(spark):
+    day, at = dt.date(2025, 1, 1), dt.datetime(2025, 1, 1, 6)
+    rows = [(1, 0, day, at), (2, 0, day, at + dt.timedelta(hours=1)), (3, 0, day, at + dt.timedelta(hours=1))]
+    files = spark.createDataFrame(rows, "file_id bigint, shard int, dump_day date, received_at timestamp_ntz")
+    statuses = {r["file_id"]: r["status"] for r in delivery_status(files).collect()}
+    assert statuses == {1: "superseded", 2: "integrated", 3: "integrated"}

@@ -62,3 +62,8 @@ def test_no_python_in_hot_paths(spark, sf_small, job):
 def test_keys_only_side_reads_only_the_key(spark, sf_small):
     plan = plan_of(dump_diffs.inserted_addresses(spark, sf_small))
     assert "ReadSchema: struct<file_id:bigint,cle_interop:string>" in plan
+
+
+def test_counts_shuffle_only_keys_and_fingerprints(spark, sf_small):
+    shuffled = [line for line in plan_of(dump_diffs.change_counts(spark, sf_small)).splitlines() if "partial_min(struct(" in line]
+    assert len(shuffled) == 2 and not any("voie_nom" in line.split("partial_min(")[1] for line in shuffled)

@@ -107,7 +107,27 @@ def test_rerunning_the_whole_catch_up_leaves_the_same_log(spark, tmp_path):
     store = ChangeStore(spark, str(tmp_path / "store"))
     store.integrate_deliveries(all_rows(spark), files)
     first_log, first_latest = as_set(store.log()), as_set(store.latest())
+    refused = as_set(store.rejected().select("file_id", "reason"))
     store.integrate_deliveries(all_rows(spark), files)
     assert as_set(store.log()) == first_log
     assert as_set(store.latest()) == first_latest
+    assert as_set(store.rejected().select("file_id", "reason")) == refused
     assert [d.day for d in store.days()] == [1, 2, 3, 5]
+
+
+def test_current_table_survives_a_repeated_micro_batch_and_a_half_written_version(spark, tmp_path):
+    store, checkpoint = ChangeStore(spark, str(tmp_path / "store")), str(tmp_path / "cp")
+    table = CurrentTable(spark, str(tmp_path / "current"))
+    for day, number in (("2025-01-01", "1"), ("2025-01-02", "2")):
+        store.integrate(frame(spark, [address("k1", "01001", number), address(f"k{day}", "01001", "5")]), day)
+        table.start(store.log_root, checkpoint).awaitTermination()
+    expected = as_set(store.as_of("2025-01-02"))
+    commits = os.path.join(checkpoint, "commits")
+    last = max(int(name) for name in os.listdir(commits) if name.isdigit())
+    for name in (str(last), f".{last}.crc"):  # as if the stream had stopped before noting the batch
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    table.start(store.log_root, checkpoint).awaitTermination()
+    assert as_set(table.current()) == expected
+    os.makedirs(os.path.join(table.root, f"version={last + 7}"))
+    assert as_set(table.current()) == expected
