@@ -58,12 +58,8 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """The documents in ``path``: ``doc_id``, ``start`` (ids of all documents before it) and ``ids``."""
-    stored = spark.read.schema("doc_id long, file_no int, file_start long, ids array<int>").orc(path)
-    sizes = stored.groupBy("file_no").agg(F.max(F.col("file_start") + F.size("ids")).alias("n"))
-    earlier = F.sum("n").over(Window.orderBy("file_no").rowsBetween(Window.unboundedPreceding, -1))
-    bases = sizes.select("file_no", F.coalesce(earlier, F.lit(0)).alias("base"))  # a row for each file
-    return stored.join(bases, "file_no").select("doc_id", (F.col("base") + F.col("file_start")).alias("start"), "ids")
+    """The documents in ``path``: ``doc_id``, ``file_no``, ``file_start`` and ``ids``."""
+    return spark.read.schema("doc_id long, file_no int, file_start long, ids array<int>").orc(path)
 
 
 def with_checksum(tokens: DataFrame) -> DataFrame:
@@ -76,15 +72,28 @@ def with_checksum(tokens: DataFrame) -> DataFrame:
             packed = memoryview(np.ascontiguousarray(ids.values.to_numpy(zero_copy_only=False), dtype="<i4")).cast("B")
             sums = [zlib.crc32(packed[4 * a : 4 * b]) for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("start"), pa.array(np.diff(ends)), pa.array(sums, pa.int64())],
-                names=["doc_id", "start", "n_tokens", "ids_crc32"],
+                [*(batch.column(x) for x in ("doc_id", "file_no", "file_start")), pa.array(np.diff(ends)), pa.array(sums, pa.int64())],
+                names=["doc_id", "file_no", "file_start", "n_tokens", "ids_crc32"],
             )
 
-    return tokens.mapInArrow(check, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return tokens.mapInArrow(check, "doc_id long, file_no int, file_start long, n_tokens long, ids_crc32 long")
+
+
+def with_start(documents: DataFrame, path: str) -> DataFrame:
+    """Replace ``file_no`` and ``file_start`` by ``start``, the number of ids of all documents before it in ``path``.
+
+    Drop or digest ``ids`` first where they aren't needed: the rows may be shuffled.
+    """
+    stored = read_token_files(documents.sparkSession, path)
+    sizes = stored.groupBy("file_no").agg(F.max(F.col("file_start") + F.size("ids")).alias("n"))
+    earlier = F.sum("n").over(Window.orderBy("file_no").rowsBetween(Window.unboundedPreceding, -1))
+    bases = sizes.select("file_no", F.coalesce(earlier, F.lit(0)).alias("base"))  # a row for each file
+    others = [x for x in documents.columns if x not in ("doc_id", "file_no", "file_start")]
+    return documents.join(bases, "file_no").select("doc_id", (F.col("base") + F.col("file_start")).alias("start"), *others)
 
 
 def stored_token_checksums(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents as token files and read back each one's position, length and checksum."""
     path = scratch(spark, "token-files")
     write_token_files(read_table(spark, tables_dir, "documents"), path, tokenizer_path())
-    return with_checksum(read_token_files(spark, path))
+    return with_start(with_checksum(read_token_files(spark, path)), path)

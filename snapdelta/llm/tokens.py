@@ -79,21 +79,26 @@ class TextEncoder:
     def _learn(self, words) -> None:
         known = self.words
         known[b""] = b""
-        cut = []
+        cut, parts = [], set()
         for word in set(words) - known.keys():
-            if b"<|" in word or b"|>" in word:  # may be a control token, which is told by its exact spelling
-                cut.append((word, word, b""))
+            if b"|" in word and (b"<|" in word or b"|>" in word):  # may be a control token, which is told by its exact spelling
+                parts.add(word)
                 continue
             lower = word.lower()
             stem = lower.rstrip(MARKS)
             if not stem[-1:].isalnum():
                 stem = lower
-            cut.append((word, stem, lower[len(stem) :]))
-        new = list({part for _, *parts in cut for part in parts} - known.keys())
+            parts.add(stem)
+            if stem != word:
+                marks = lower[len(stem) :]
+                parts.add(marks)
+                cut.append((word, stem, marks))
+        new = list(parts - known.keys())
         for at in range(0, len(new), ENCODED_WORDS):
             own = new[at : at + ENCODED_WORDS]
             known.update(zip(own, self._encode_words(own), strict=True))
-        known.update({word: known[stem] + known[marks] for word, stem, marks in cut})
+        for word, stem, marks in cut:
+            known[word] = known[stem] + known[marks]
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
         """The ids of each word, from one encoding of all of them joined by spaces."""

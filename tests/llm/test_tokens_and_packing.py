@@ -9,7 +9,7 @@ import numpy as np
 
 from snapdelta.llm.bpe import encode_documents
 from snapdelta.llm.packing import pack, pack_documents, plan_packing
-from snapdelta.llm.token_files import read_token_files, with_checksum, write_token_files
+from snapdelta.llm.token_files import read_token_files, with_checksum, with_start, write_token_files
 from snapdelta.llm.tokens import load_tokenizer, tokenizer_path
 from snapdelta.sources.workspace import scratch
 
@@ -40,7 +40,7 @@ def test_trie_encoding_equals_the_library(spark):
 def test_token_files_read_back(spark):
     path = scratch(spark, "token-files-test")
     write_token_files(_documents(spark), path, tokenizer_path())
-    rows = with_checksum(read_token_files(spark, path)).orderBy("doc_id").collect()
+    rows = with_start(with_checksum(read_token_files(spark, path)), path).orderBy("doc_id").collect()
     start = 0
     for row, text in zip(rows, TEXTS, strict=True):
         ids = _ids(text, 2)
