@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapdelta.llm.tokens import CACHED_WORDS, load_tokenizer, sliced, text_bytes, tokenizer_path
+from snapdelta.llm.tokens import CACHED_WORDS, collection_paused, load_tokenizer, sliced, text_bytes, tokenizer_path
 from snapdelta.sources.tables import read_table
 
 ENCODED = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
@@ -51,7 +51,7 @@ class PrefixTrieEncoder:
         self.byte_symbols = {byte: 256 + n for n, byte in enumerate(hidden)}
         self.follows: dict[tuple[str, str], bool] = {}
         self.words: dict[bytes, tuple[bytes, bytes]] = {}
-        self.pieces: dict[str, list[int]] = {}
+        self.pieces: dict[str | int, tuple[bytes, bytes]] = {}
 
     def _merged(self, symbols: list[str]) -> list[str]:
         """Plain BPE: merge the pair of lowest rank until none is left."""
@@ -125,6 +125,7 @@ class PrefixTrieEncoder:
         parts = [x for x in self.control_pattern.split(word) if x]
         return [y for x in parts for y in ([self.control[x]] if x in self.control else self._pieces(self.normalize(x)))]
 
+    @collection_paused()
     def prepare(self, texts: list[bytes]) -> None:
         """Encode the words of many texts that are new to this encoder."""
         if len(self.words) > CACHED_WORDS // 2:
@@ -137,15 +138,21 @@ class PrefixTrieEncoder:
         for word in words - self.words.keys():
             if b"<|" in word:
                 cut[word] = self._cut(word.decode())
-            elif word.isascii() and word.isalpha():
-                cut[word] = [word.decode().lower()]
+            elif word.isascii():
+                cut[word] = self._pieces(word.lower().decode())
             else:
                 cut[word] = self._pieces(self.normalize(word.decode()))
-        new = {piece for pieces in cut.values() for piece in pieces if isinstance(piece, str)} - self.pieces.keys()
-        self.pieces.update(self.encode_pieces(new))
+        new = {piece for pieces in cut.values() for piece in pieces} - self.pieces.keys()
+        encoded = self.encode_pieces({piece for piece in new if isinstance(piece, str)})
+        encoded.update({token: [token] for token in new if isinstance(token, int)})
+        for piece, ids in encoded.items():
+            self.pieces[piece] = struct.pack(f"<{len(ids)}I", *ids), self.decode(ids).encode()
         for word, pieces in cut.items():
-            ids = [x for piece in pieces for x in ([piece] if isinstance(piece, int) else self.pieces[piece])]
-            self.words[word] = struct.pack(f"<{len(ids)}I", *ids), self.decode(ids).encode()
+            if len(pieces) == 1:
+                self.words[word] = self.pieces[pieces[0]]
+            else:
+                found = [self.pieces[piece] for piece in pieces]
+                self.words[word] = b"".join([ids for ids, _ in found]), b" ".join([text for _, text in found])
 
     def encode(self, text: bytes) -> bytes:
         """The ids of a prepared text as little-endian unsigned 32-bit integers."""

@@ -7,7 +7,9 @@ ids of the words it has met, up to ``CACHED_WORDS``, and starts anew beyond that
 
 from __future__ import annotations
 
+import gc
 import os
+from contextlib import contextmanager
 from functools import lru_cache
 from itertools import chain
 
@@ -40,6 +42,18 @@ def sliced(batches, rows: int = BATCH_ROWS):
             yield batch.slice(at, rows)
 
 
+@contextmanager
+def collection_paused():
+    """Pause garbage collection while many objects are made that last: it would visit them all again and again."""
+    running = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if running:
+            gc.enable()
+
+
 @lru_cache(maxsize=4)
 def load_tokenizer(path: str):
     """The tokenizer in ``path``, without the truncation and padding that its file may ask for."""
@@ -67,6 +81,7 @@ class TextEncoder:
             self._learn(words)
             return b"".join(map(self.words.__getitem__, words))
 
+    @collection_paused()
     def prepare(self, texts: list[bytes]) -> None:
         """Learn the new words of many texts in one call of the library."""
         if len(self.words) > CACHED_WORDS:
