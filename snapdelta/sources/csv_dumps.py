@@ -10,7 +10,9 @@ cannot be split; the deduplication shuffle that follows spreads the work).
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,23 +25,40 @@ SEPARATOR = ";"
 FILE_ID_PATTERN = r"([0-9]+)[^/]*$"
 
 
-def read_dump_csv(spark: SparkSession, paths: str | Sequence[str], payload: Sequence[str] | None = None, **options) -> DataFrame:
+def _by_header(spark: SparkSession, paths: list[str]) -> list[list[str]]:
+    """The files below ``paths`` grouped by their header line; files without any line are left out.
+
+    Reads the first line of each file only. There are as many files as deliveries.
+    """
+    groups = defaultdict(list)
+    for (path,) in spark.read.format("binaryFile").load(paths).select("path").collect():
+        if header := spark.read.text(path).first():
+            groups[header[0].rstrip("\r")].append(path)
+    return list(groups.values())
+
+
+def read_dump_csv(spark: SparkSession, paths: str | Sequence[str], payload: Sequence[str] | None = None, file_ids: bool = False, **options) -> DataFrame:
     """Delivered dump files as a table of strings, columns matched by header name.
 
-    With ``payload``, columns are returned in that order and a file lacking one
-    of them is an error; options such as ``quote`` pass through to the reader.
+    The files may differ in column order. With ``payload``, columns are returned in
+    that order and a file lacking one of them is an error. ``file_ids`` adds the
+    ``file_id`` in each file's name. Options such as ``quote`` pass through to the reader.
     """
     reader = spark.read.option("header", True).option("sep", SEPARATOR).option("encoding", "UTF-8")
     reader = reader.option("inferSchema", False).option("enforceSchema", False).option("mode", "PERMISSIVE")
     for k, v in options.items():
         reader = reader.option(k, v)
-    df = reader.csv(list(paths) if not isinstance(paths, str) else paths)
-    if payload is None:
-        return df
-    missing = [c for c in payload if c not in df.columns]
-    if missing:
-        raise ValueError(f"dump files lack column(s) {missing}")
-    return df.select(*qcols(payload))
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    parts = []
+    for group in _by_header(spark, paths) or [paths]:
+        part = reader.csv(group)
+        if payload is not None:
+            missing = [c for c in payload if c not in part.columns]
+            if missing:
+                raise ValueError(f"dump files lack column(s) {missing}")
+            part = part.select(*qcols(payload))
+        parts.append(with_file_id(part) if file_ids else part)
+    return reduce(DataFrame.unionByName, parts)
 
 
 def with_file_id(df: DataFrame) -> DataFrame:

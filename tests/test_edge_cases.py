@@ -345,3 +345,14 @@ def test_files_received_at_one_instant_do_not_supersede_each_other(spark):
     files = spark.createDataFrame(rows, "file_id bigint, shard int, dump_day date, received_at timestamp_ntz")
     statuses = {r["file_id"]: r["status"] for r in delivery_status(files).collect()}
     assert statuses == {1: "superseded", 2: "integrated", 3: "integrated"}
+
+
+def test_csv_files_with_different_column_orders_are_read_together(spark, tmp_path):
+    folder = str(tmp_path / "mixed orders")
+    one, two, three = address("k1", "01001", "1"), address("k2", "01002", "2", suffixe="bis"), address("k3", "2A004", "3")
+    write_csv(folder, "11", [one], compress=True)
+    write_csv(folder, "12", [two], columns=list(reversed(ADDRESS_PAYLOAD)), compress=True)
+    write_csv(folder, "13", [three])
+    open(os.path.join(folder, "14.csv"), "w").close()
+    rows = read_dump_csv(spark, folder, ADDRESS_PAYLOAD, file_ids=True).orderBy("file_id").collect()
+    assert [r.asDict() for r in rows] == [{"file_id": n, **row} for n, row in ((11, one), (12, two), (13, three))]

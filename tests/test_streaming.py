@@ -131,3 +131,19 @@ def test_current_table_survives_a_repeated_micro_batch_and_a_half_written_versio
     assert as_set(table.current()) == expected
     os.makedirs(os.path.join(table.root, f"version={last + 7}"))
     assert as_set(table.current()) == expected
+
+
+def test_file_without_rows_deletes_its_shard(spark, tmp_path):
+    """The second of three days brings an empty file; its micro-batch finds the same file when replayed."""
+    landing, store = str(tmp_path / "landing"), ChangeStore(spark, str(tmp_path / "store"))
+    rows = [address("k1", "01001", "1"), address("k2", "01001", "2")]
+    land(spark, landing, [(1, 1, 0, rows), (2, 2, 24, []), (4, 3, 48, rows[:1])])
+    job = StreamingIntegration(store, manifest(spark).where("file_id in (1, 2, 4)"))
+    schema = spark.read.parquet(landing).schema
+    job.start(landing, schema, str(tmp_path / "checkpoint")).awaitTermination()
+
+    def counts():
+        return [tuple(r)[1:] for r in job.day_counts().orderBy("day").collect()]
+
+    assert counts() == [(2, 0, 0), (0, 2, 0), (1, 0, 0)]
+    assert job._file_without_rows(1) == [2]
