@@ -80,3 +80,20 @@ def test_repeated_passages_go_and_the_first_one_stays(spark):
     expected = dict(enumerate(texts)) | {2: f"{own[2]}\n{own[3]}", 3: own[4]}
     del expected[4]  # nothing else was in it
     assert left == expected
+
+
+def test_equal_passages_are_all_found_among_common_lines(spark):
+    rng = random.Random(7)
+    lines = [[f"w{rng.randrange(10**6)}" for _ in range(12)] for _ in range(60)]
+    texts = [[word for line in rng.choices(lines, k=20) for word in line] for _ in range(80)]
+    for n in range(40, 80):
+        kept, at = texts[rng.randrange(40)], rng.randrange(180)
+        texts[n][60:120] = kept[at : at + 60]
+    first, repeated = {}, set()
+    for n, words in enumerate(texts):
+        for at in range(len(words) - 49):
+            if first.setdefault(tuple(words[at : at + 50]), n) < n:
+                repeated |= {(n, word) for word in range(at, at + 50)}
+    found = repeated_passages(spark.createDataFrame([(n, " ".join(x)) for n, x in enumerate(texts)], "doc_id long, text string")).collect()
+    assert len(repeated) >= 40 * 60
+    assert repeated <= {(row["doc_id"], word) for row in found for word in range(row["start"], row["end"])}
