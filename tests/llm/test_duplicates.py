@@ -97,3 +97,18 @@ def test_equal_passages_are_all_found_among_common_lines(spark):
     found = repeated_passages(spark.createDataFrame([(n, " ".join(x)) for n, x in enumerate(texts)], "doc_id long, text string")).collect()
     assert len(repeated) >= 40 * 60
     assert repeated <= {(row["doc_id"], word) for row in found for word in range(row["start"], row["end"])}
+
+
+def test_passages_with_an_inserted_or_deleted_word_are_found(spark):
+    rng = random.Random(8)
+    text = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    rows, expected = [], set()
+    for n in range(0, 120, 3):
+        shared = text(60)
+        longer, shorter = [*shared[:30], "added", *shared[30:]], shared[:30] + shared[31:]
+        rows += [(n, text(40) + shared + text(40)), (n + 1, text(70) + longer + text(9)), (n + 2, text(20) + shorter + text(50))]
+        expected |= {(n + 1, 70, 131, n, 40), (n + 2, 20, 79, n, 40)}
+    documents = spark.createDataFrame([(n, " ".join(x)) for n, x in rows], "doc_id long, text string")
+    found = {(row["doc_id"], row["start"], row["end"], row["kept_id"], row["kept_start"]) for row in repeated_passages(documents).collect()}
+    assert found <= expected
+    assert len(found) >= 0.95 * len(expected)
