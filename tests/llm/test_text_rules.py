@@ -10,7 +10,7 @@ import numpy as np
 
 from snapdelta.llm.chat import conversation_digests, format_conversations
 from snapdelta.llm.language_model import is_held_out, score_documents
-from snapdelta.llm.licenses import scan_licenses
+from snapdelta.llm.licenses import TEMPLATES, scan_licenses
 from snapdelta.llm.quality_rules import FEATURES, apply_rules, learn_rules, text_statistics
 
 
@@ -43,6 +43,32 @@ def test_licenses_come_from_the_nearest_folder(spark):
     assert {row["path"]: row["license"] for row in found} == {"LICENSE": "MIT", "a/b/COPYING": "Apache-2.0", "a/x.txt": "MIT", "a/b/c/y.txt": "Apache-2.0", "a/b/z.txt": "GPL-3.0", "a/b/driver.txt": "Apache-2.0", None: None}
 
 
+def test_usual_forms_of_licenses_are_recognised(spark):
+    grant = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction"
+    apache = "# Copyright 2020 Someone\n#\n# Licensed under the Apache License, Version 2.0 (the \"License\");\n# you may not use this file except in compliance with the License.\n#\nimport os\n"
+    forms = {
+        "Licensed under the MIT License.": "MIT",
+        "MIT License": "MIT",
+        f"The MIT License (MIT)\n\nCopyright (c) 2020 Someone\n\n{grant}": "MIT",
+        "BSD 3-Clause License": "BSD-3-Clause",
+        "BSD 2-Clause License": "BSD-2-Clause",
+        "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007": "GPL-3.0",
+        "GNU GENERAL PUBLIC LICENSE\nVersion 2, June 1991": "GPL-2.0",
+        "GNU GENERAL PUBLIC LICENSE": "GPL-1.0-or-later",
+        "// SPDX-License-Identifier: MIT\nint x;": "MIT",
+        "// SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0",
+        apache: "Apache-2.0",
+        "All rights reserved. See the license agreement of your vendor.": None,
+        "SPDX-License-Identifier: Zlib": None,
+    }
+    texts = {license: own[-1].replace("<year>", "2021").replace("<copyright holders>", "Someone") for license, own in TEMPLATES.items() if len(own[-1]) > 500}
+    files = [(f"{n}/x.txt", text, license) for n, (text, license) in enumerate(forms.items())]
+    files += [(f"{license}/LICENSE", f"Our product\n\n{text}", license) for license, text in texts.items()]
+    found = scan_licenses(spark.createDataFrame(files, "path string, text string, expected string")).collect()
+    assert len(texts) == 11
+    assert {row["path"]: row["license"] for row in found} == {path: license for path, _, license in files}
+
+
 def test_text_statistics_of_odd_texts(spark):
     texts = [None, "", " \n ", "a b c a b c a b", "x\nx\n\nx y|", "a a a a a"]
     rows = text_statistics(spark.createDataFrame([(n, x, "old") for n, x in enumerate(texts)], "doc_id long, text string, n_words string")).orderBy("doc_id").collect()
