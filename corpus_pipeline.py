@@ -27,9 +27,19 @@ def filter_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document of the smallest id of each near-duplicate group."""
-    copies = simhash.near_duplicates(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each near-duplicate group, of the smallest id; rows without an id come last.
+
+    Rows are numbered, as ids may be repeated or NULL, and written with their numbers,
+    which could differ if they were given again.
+    """
+    path = scratch(spark, "numbered-documents")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    numbered = spark.read.parquet(path)
+    groups = simhash.near_duplicates(numbered.select(F.col("_row").alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias("_row"), "component_id").join(numbered.select("_row", "doc_id"), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row"))
+    kept = groups.groupBy("component_id").agg(first.alias("first")).select("first._row")
+    return numbered.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -17,3 +17,11 @@ def test_pipeline_keeps_clean_texts_once_and_drops_short_ones(spark, tmp_path):
     spark.createDataFrame([(0, 1, 0), (11, 0, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
     packed = corpus_pipeline.run(spark, folder).collect()
     assert sorted(row["doc_id"] for row in packed) == list(range(6))
+
+
+def test_one_row_of_each_group_stays_with_repeated_and_missing_ids(spark):
+    draw = random.Random(6)
+    a, b, c = (" ".join("".join(draw.choices("abcdefgh", k=6)) for _ in range(120)) for _ in range(3))
+    rows = [(7, a), (3, a), (3, a), (None, a), (None, b), (None, b), (5, c)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted((row["text"], row["doc_id"]) for row in kept) == sorted([(a, 3), (b, None), (c, 5)])
