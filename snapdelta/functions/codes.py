@@ -28,3 +28,8 @@ def department_overseas(code: Column | str) -> Column:
     """Three characters for codes starting with ``97``, else two."""
     c = F.col(code) if isinstance(code, str) else code
     return F.when(c.startswith(OVERSEAS_PREFIX), F.substring(c, 1, 3)).otherwise(F.substring(c, 1, 2))
+
+
+def address_id(address_ids: str | Column) -> Column:
+    """The address's own identifier: what follows the first ``@a:`` up to the next space; empty if there is none."""
+    return F.regexp_extract(address_ids, "@a:([^ ]*)", 1)

@@ -13,7 +13,11 @@ Two encodings exist:
   joined by ``'||'``. This reproduces digests written by older stores, but it
   cannot see a value moving into a neighbouring NULL column.
 
-Both are built-in Spark expressions, so they run inside whole-stage codegen.
+Columns that were added to a table later don't belong to the digest of the original
+ones. Where they hold values, a digest of their own follows it after a colon, so a row
+without any keeps the fingerprint it had before, and rows sort by the original columns.
+
+All are built-in Spark expressions, so they run inside whole-stage codegen.
 """
 
 from __future__ import annotations
@@ -81,11 +85,22 @@ def fingerprint(columns: Iterable[str], encoding: str = STRICT, types: dict[str,
     raise ValueError(f"unknown fingerprint encoding {encoding!r}; use one of {ENCODINGS}")
 
 
-def with_fingerprint(df: DataFrame, payload: Iterable[str] | None = None, encoding: str = STRICT) -> DataFrame:
-    """Add (or replace) ``hash_value`` computed over the payload columns."""
+def added_values_digest(columns: Iterable[str]) -> Column:
+    """``':'`` and a digest of the added columns that hold a value, or an empty text if none does."""
+    pieces = [F.concat(F.lit(f"{len(c)}:{c}"), F.length(qcol(c)).cast("string"), F.lit(":"), qcol(c)) for c in sorted(columns)]
+    held = F.concat_ws("", *pieces)
+    return F.when(held == "", F.lit("")).otherwise(F.concat(F.lit(":"), F.sha2(held, 256)))
+
+
+def with_fingerprint(
+    df: DataFrame, payload: Iterable[str] | None = None, encoding: str = STRICT, added: Iterable[str] = ()
+) -> DataFrame:
+    """Add (or replace) ``hash_value`` computed over the payload columns, and over columns ``added`` later."""
     cols = list(payload) if payload is not None else payload_of(df.columns)
     types = {f.name: f.dataType for f in df.schema.fields}
-    return df.withColumn(HASH, fingerprint(cols, encoding, types))
+    digest = fingerprint(cols, encoding, types)
+    added = list(added)
+    return df.withColumn(HASH, F.concat(digest, added_values_digest(added)) if added else digest)
 
 
 def ensure_fingerprint(

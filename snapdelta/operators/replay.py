@@ -85,10 +85,12 @@ def as_of(log: DataFrame, day: str | dt.date, keys: Sequence[str], payload: Sequ
     return replay_keyed(events_until(log, day), keys).select(*qcols(payload))
 
 
-def state_with_fingerprint(log: DataFrame, keys: Sequence[str], payload: Sequence[str], encoding: str = STRICT) -> DataFrame:
+def state_with_fingerprint(
+    log: DataFrame, keys: Sequence[str], payload: Sequence[str], encoding: str = STRICT, added: Sequence[str] = ()
+) -> DataFrame:
     """Replayed state with ``hash_value`` recomputed from the payload (stored digests are not trusted)."""
-    state = replay_keyed(log, keys).select(KEY_STRUCT, *qcols(payload))
-    return with_fingerprint(state, payload, encoding)
+    state = replay_keyed(log, keys).select(KEY_STRUCT, *qcols([*payload, *added]))
+    return with_fingerprint(state, payload, encoding, added)
 
 
 def operation_breakdown(log: DataFrame, day: str | dt.date | None = None) -> DataFrame:
@@ -237,13 +239,16 @@ def integrity_issues(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     return exploded.select(*keys, DAY, "i.kind", "i.count")
 
 
-def compacted(log: DataFrame, cutoff: str | dt.date, keys: Sequence[str], payload: Sequence[str], encoding: str = STRICT) -> DataFrame:
+def compacted(
+    log: DataFrame, cutoff: str | dt.date, keys: Sequence[str], payload: Sequence[str], encoding: str = STRICT, added: Sequence[str] = ()
+) -> DataFrame:
     """The log with every event up to ``cutoff`` folded into one INSERT per present key, dated ``cutoff``.
 
     Replaying the result to any day on or after the cutoff gives the same table
     as replaying the original log; events after the cutoff are kept as stored.
     """
-    base = state_with_fingerprint(events_until(log, cutoff), keys, payload, encoding).drop(KEY_STRUCT)
-    baseline = base.select(*qcols(payload), HASH, F.lit(INSERT).alias(OPERATION), day_literal(cutoff).alias(DAY))
-    later = log.where(F.col(DAY) > day_literal(cutoff)).select(*qcols(payload), HASH, OPERATION, DAY)
+    columns = [*payload, *added]
+    base = state_with_fingerprint(events_until(log, cutoff), keys, payload, encoding, added).drop(KEY_STRUCT)
+    baseline = base.select(*qcols(columns), HASH, F.lit(INSERT).alias(OPERATION), day_literal(cutoff).alias(DAY))
+    later = log.where(F.col(DAY) > day_literal(cutoff)).select(*qcols(columns), HASH, OPERATION, DAY)
     return baseline.unionByName(later)

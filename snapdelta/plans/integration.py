@@ -99,6 +99,16 @@ def integrate_all_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.log().where(F.col(DAY) >= F.lit(days[0]))
 
 
+def backfill_late_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Integrate every delivered file into an empty store in arrival order; days that come late are put into their place.
+
+    Returns the whole log. It is the one that arrival in the order of the days would have given.
+    """
+    store = ChangeStore(spark, scratch(spark, "backfill"))
+    store.integrate_deliveries(tables.dumps(spark, tables_dir), tables.manifest(spark, tables_dir), backfill_late=True)
+    return store.log()
+
+
 def delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every delivered file with its status (integrated, superseded, rejected as late) and its row count."""
     dumps, files = tables.dumps(spark, tables_dir), tables.manifest(spark, tables_dir)
@@ -183,6 +193,7 @@ STALE_DIGEST_EFFECT_SQL = (
     "count(*) FILTER (WHERE fresh_old <> fresh)::BIGINT AS updates_rehashed "
     "FROM o JOIN n ON o.cle_interop IS NOT DISTINCT FROM n.cle_interop"
 )
+BACKFILL_LATE_DELIVERIES_SQL = q.day_log("SELECT DISTINCT dump_day AS day FROM dump_files", q.ALL_SNAPSHOTS)
 _ROW = ", ".join(f"CASE WHEN n.dump_day IS NULL THEN o.{c} ELSE n.{c} END AS {c}" for c in [*ADDRESS_PAYLOAD, "hash_value"])
 INTEGRATE_ALL_DELIVERIES_SQL = (
     "WITH late AS (SELECT d.*, coalesce((SELECT max(e.dump_day) FROM dump_files e WHERE e.received_at < d.received_at) > d.dump_day, "

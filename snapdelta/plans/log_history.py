@@ -19,6 +19,7 @@ from snapdelta.operators.diff import diff_keyed
 from snapdelta.plans import sql_text as q
 from snapdelta.plans.store import ChangeStore
 from snapdelta.sources import tables
+from snapdelta.sources.snapshot_files import check_outside
 from snapdelta.sources.workspace import scratch
 
 log = logging.getLogger(__name__)
@@ -129,10 +130,15 @@ def table_as_of(spark: SparkSession, tables_dir: str, day=LAST_LOG_DAY) -> DataF
     return export_as_of(spark, tables_dir, day)
 
 
-def export_as_of(spark: SparkSession, tables_dir: str, day=EXPORT_DAY) -> DataFrame:
-    """Export the table as of ``day`` to a new folder, payload only, and read it back."""
-    path = scratch(spark, "export")
-    rp.as_of(_log(spark, tables_dir), day, ADDRESS_KEY, ADDRESS_PAYLOAD).write.parquet(path)
+def export_as_of(spark: SparkSession, tables_dir: str, day=EXPORT_DAY, target: str | None = None) -> DataFrame:
+    """Export the table as of ``day``, payload only, and read it back.
+
+    ``target`` (a new folder in the session's shared one by default) loses what it held. A
+    folder among the store's own tables is refused before anything is read.
+    """
+    path = target or scratch(spark, "export")
+    check_outside(spark, path, tables_dir)
+    rp.as_of(_log(spark, tables_dir), day, ADDRESS_KEY, ADDRESS_PAYLOAD).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 

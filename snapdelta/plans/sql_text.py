@@ -66,3 +66,24 @@ def diff(old: str, new: str) -> str:
         "ON o.cle_interop IS NOT DISTINCT FROM n.cle_interop "
         "WHERE o.cle_interop_k IS NULL OR n.cle_interop_k IS NULL OR o.hash_value <> n.hash_value"
     )
+
+
+# The latest-received file per shard of every dump day, as one table per day.
+ALL_SNAPSHOTS = f"SELECT dump_day AS day, {PAYLOAD}, hash_value FROM ({snapshot('TRUE')})"
+
+
+def day_log(days: str, states: str, columns: str = PAYLOAD + ", hash_value") -> str:
+    """Log of the changes between successive ``days`` (column day) of ``states`` (day, then ``columns``, one row per key).
+
+    Every row of the first day is an INSERT. Rows differ if any of ``columns`` does.
+    """
+    row = ", ".join(f"CASE WHEN n.day IS NULL THEN o.{c} ELSE n.{c} END AS {c}" for c in columns.split(", "))
+    same = " AND ".join(f"o.{c} IS NOT DISTINCT FROM n.{c}" for c in columns.split(", "))
+    return (
+        f"WITH st AS ({states}), cal AS (SELECT day, lag(day) OVER (ORDER BY day) AS previous FROM ({days})), "
+        "old AS (SELECT cal.day AS at_day, st.* FROM st JOIN cal ON st.day = cal.previous), "
+        "new AS (SELECT st.* FROM st JOIN cal USING (day)) "
+        f"SELECT {row}, CASE WHEN o.at_day IS NULL THEN 'INSERT' WHEN n.day IS NULL THEN 'DELETE' ELSE 'UPDATE' END AS operation, "
+        "coalesce(n.day, o.at_day) AS day FROM old o FULL OUTER JOIN new n ON o.at_day = n.day AND o.cle_interop IS NOT DISTINCT FROM n.cle_interop "
+        f"WHERE o.at_day IS NULL OR n.day IS NULL OR NOT ({same})"
+    )

@@ -3,7 +3,8 @@
 Layout under the store root::
 
     log/day=YYYY-MM-DD/   change events of each ingested day (the source of truth)
-    log-N/                the log after its Nth compaction; the newest finished one counts
+    log-N/                the log after it was rewritten N times; the newest finished one counts
+    changes-N/            events of several days that are being put into the log together
     latest/               the current table with its fingerprints (a cache)
     deliveries/           files that catch-up runs have seen, with the reason if refused
 
@@ -17,6 +18,12 @@ crash, or with a corrected redelivery) replaces that day's events instead of
 adding to them. Plain Parquet has no transaction across two folders, so a
 single writer is assumed; a crash between the two writes is repaired by
 rerunning the day or by :meth:`ChangeStore.rebuild_latest`.
+
+Two kinds of change touch several days and happen as a whole or not at all. A day put
+into the middle of the history changes its own events and those of the next day
+(:meth:`ChangeStore.backfill`): both are first written aside, and the next use of the
+store finishes what a crash broke off. Compacting, thinning and repairing write a new log
+beside the old one, which counts as soon as its marker file is there.
 """
 
 from __future__ import annotations
@@ -47,17 +54,22 @@ from snapdelta.functions.columns import (
 from snapdelta.functions.fingerprint import STRICT, with_fingerprint
 from snapdelta.operators.dedup import deduplicate_keyed, with_key
 from snapdelta.operators.diff import diff_keyed, observed_counts
+from snapdelta.operators.proof import compare_with_log
 from snapdelta.operators.replay import compacted, events_before, events_until, replay_keyed, state_with_fingerprint
+from snapdelta.operators.rewriting import repaired_states, thinned_states, transitions, weekly_days
 from snapdelta.operators.series import series_changes
 from snapdelta.sources import change_log as logio
-from snapdelta.sources.deliveries import delivery_status, latest_files
+from snapdelta.sources.deliveries import delivery_status, latest_files, parts_in_force
+from snapdelta.sources.snapshot_files import check_outside
 from snapdelta.sources.tables import as_day
 
 
 # Marker file inside the latest folder: the day and encoding the table holds.
 LATEST_MARK = "_snapdelta_day"
-# Marker file inside a compacted log, written last: the log is complete and in force.
+# Marker file inside a rewritten log, written last: the log is complete and in force.
 COMPACTED_MARK = "_snapdelta_compacted"
+# Marker files inside a folder of changes: complete, and put into the log.
+READY_MARK, APPLIED_MARK = "_snapdelta_ready", "_snapdelta_applied"
 
 
 class SchemaDriftError(ValueError):
@@ -96,7 +108,13 @@ def check_schema(expected: Sequence[str], delivered: Sequence[str]) -> None:
 
 
 class ChangeStore:
-    """History of one keyed table: a day-partitioned change log plus the latest table."""
+    """History of one keyed table: a day-partitioned change log plus the latest table.
+
+    With ``accept_new_columns``, deliveries may bring columns that the store doesn't know yet.
+    They count as NULL in everything logged before, which stays as it is on disk, so a row gets
+    an update only once it has a value there. Which columns were added is read from the newest
+    day of the log. Missing columns are refused in any case.
+    """
 
     def __init__(
         self,
@@ -105,6 +123,7 @@ class ChangeStore:
         keys: Sequence[str] = ADDRESS_KEY,
         payload: Sequence[str] = ADDRESS_PAYLOAD,
         encoding: str = STRICT,
+        accept_new_columns: bool = False,
     ):
         check_reserved(payload)
         missing = [k for k in keys if k not in payload]
@@ -115,10 +134,37 @@ class ChangeStore:
         self.keys = tuple(keys)
         self.payload = tuple(payload)
         self.encoding = encoding
+        self.accept_new_columns = accept_new_columns
+        self._added: tuple[str, ...] | None = None if accept_new_columns else ()
+
+    # -- columns --------------------------------------------------------------
+    @property
+    def added(self) -> tuple[str, ...]:
+        """Columns that deliveries added to the payload after the store was set up."""
+        if self._added is None:
+            days = self.days()
+            newest = self.spark.read.parquet(logio.day_path(self.log_root, days[-1])).columns if days else []
+            self._added = tuple(c for c in newest if c not in self.payload and c not in RESERVED)
+        return self._added
+
+    @property
+    def columns(self) -> tuple[str, ...]:
+        return self.payload + self.added
+
+    def _check_delivery(self, rows: DataFrame) -> None:
+        """Refuse reserved, missing and, unless the store accepts them, new columns."""
+        delivered = [c for c in rows.columns if c not in (FILE_ID, DUMP_DAY)]
+        check_reserved(delivered)
+        new = [c for c in delivered if c not in self.columns] if self.accept_new_columns else []
+        check_schema([*self.columns, *new], delivered)
+        self._added = (*self.added, *new)
+
+    def _fingerprinted(self, rows: DataFrame) -> DataFrame:
+        return with_fingerprint(rows, self.payload, self.encoding, self.added)
 
     # -- layout -------------------------------------------------------------
     def _compactions(self) -> list[int]:
-        """Numbers of the compacted logs, unfinished ones included, ascending."""
+        """Numbers of the rewritten logs, unfinished ones included, ascending."""
         return logio.numbered_folders(self.spark, self.root, "log-")
 
     def _compacted_root(self, number: int) -> str:
@@ -126,7 +172,7 @@ class ChangeStore:
 
     @property
     def log_root(self) -> str:
-        """Folder of the log in force: that of the newest finished compaction, or the first log."""
+        """Folder of the log in force: that of the newest finished rewrite, or the first log."""
         for number in reversed(self._compactions()):
             if logio.path_exists(self.spark, os.path.join(self._compacted_root(number), COMPACTED_MARK)):
                 return self._compacted_root(number)
@@ -157,20 +203,23 @@ class ChangeStore:
 
     def days(self) -> list[dt.date]:
         """Ingested days, empty ones included."""
+        self._finish_replacement()
         return logio.logged_days(self.spark, self.log_root)
 
     def log(self) -> DataFrame:
-        return logio.read_log(self.spark, self.log_root, self.payload)
+        self._finish_replacement()
+        return logio.read_log(self.spark, self.log_root, self.columns)
 
     def latest(self) -> DataFrame:
-        return self.spark.read.parquet(self.latest_path).select(*qcols(self.payload), HASH)
+        stored = T.StructType(logio.log_schema(self.columns).fields[:-2])
+        return self.spark.read.schema(stored).parquet(self.latest_path)
 
     def events(self, day: str | dt.date) -> DataFrame:
         """Events logged for one day."""
         return self.log().where(F.col(DAY) == F.lit(as_day(day)))
 
     def _empty_log(self) -> DataFrame:
-        return self.spark.createDataFrame([], logio.log_schema(self.payload))
+        return self.spark.createDataFrame([], logio.log_schema(self.columns))
 
     def _log_or_empty(self) -> DataFrame:
         return self.log() if self.days() else self._empty_log()
@@ -185,7 +234,59 @@ class ChangeStore:
 
     def replace_day(self, events: DataFrame, day: str | dt.date) -> None:
         """Replace one day's events (possibly with none); every other day is untouched."""
-        logio.write_day(events.select(*qcols(self.payload), HASH, OPERATION), self.log_root, day)
+        self._finish_replacement()
+        logio.write_day(events.select(*qcols(self.columns), HASH, OPERATION), self.log_root, day)
+
+    def _write_log(self, events: DataFrame, days: Sequence[dt.date], root: str) -> None:
+        """Write events to a new log folder, with an empty day folder for each of ``days`` that has none."""
+        logio.write_days(events.select(*qcols(self.columns), HASH, OPERATION, DAY), root)
+        for d in sorted(set(days) - set(logio.logged_days(self.spark, root))):
+            logio.write_day(self._empty_log(), root, d)
+
+    def replace_days(self, events: DataFrame, days: Sequence[dt.date]) -> None:
+        """Replace the events of several days together; ``days`` without events become empty.
+
+        The new events are written aside first. Once they are complete, they are copied into
+        the log, by the next use of the store if this run breaks off.
+        """
+        self._finish_replacement()
+        numbers = logio.numbered_folders(self.spark, self.root, "changes-")
+        aside = os.path.join(self.root, f"changes-{max(numbers, default=0) + 1}")
+        self._write_log(events, days, aside)
+        logio.write_text(self.spark, os.path.join(aside, READY_MARK), "")
+        self._put_into_log(aside)
+        _remove(self.spark, aside)
+
+    def _finish_replacement(self) -> None:
+        """Put changes into the log that were complete when an earlier run broke off."""
+        for number in logio.numbered_folders(self.spark, self.root, "changes-"):
+            aside = os.path.join(self.root, f"changes-{number}")
+            ready, applied = (logio.path_exists(self.spark, os.path.join(aside, m)) for m in (READY_MARK, APPLIED_MARK))
+            if ready and not applied:
+                self._put_into_log(aside)
+
+    def _put_into_log(self, aside: str) -> None:
+        """Copy the day folders in ``aside`` over those of the log; doing so again changes nothing."""
+        root = self.log_root
+        columns = [c for c in self.spark.read.parquet(aside).columns if c not in RESERVED]
+        events = logio.read_log(self.spark, aside, columns)
+        logio.write_days(events, root)
+        with_events = {r[0] for r in events.select(DAY).distinct().collect()}
+        for d in sorted(set(logio.logged_days(self.spark, aside)) - with_events):
+            logio.write_day(events.limit(0), root, d)
+        logio.write_text(self.spark, os.path.join(aside, APPLIED_MARK), "")
+
+    def _replace_log(self, events: DataFrame, days: Sequence[dt.date], note: str) -> DataFrame:
+        """Replace the whole log, which keeps recording ``days``; returns the new one.
+
+        The new log is written to a folder of its own and comes into force by a marker file
+        written last, so a failure at any point leaves the old log in force and complete. The
+        old log stays beside it, for the operator to remove once checked.
+        """
+        target = self._compacted_root(max(self._compactions(), default=0) + 1)
+        self._write_log(events, days, target)
+        logio.write_text(self.spark, os.path.join(target, COMPACTED_MARK), note)
+        return self.log()
 
     def _validate_day(self, day: dt.date) -> None:
         days = self.days()
@@ -193,11 +294,16 @@ class ChangeStore:
             raise LateDayError(f"{day} is earlier than the last ingested day {days[-1]}; refusing to rewrite history")
 
     def _prepare(self, rows: DataFrame) -> DataFrame:
-        delivered = [c for c in rows.columns if c not in (FILE_ID, DUMP_DAY)]
-        check_reserved(delivered)
-        check_schema(self.payload, delivered)
-        fingerprinted = with_fingerprint(rows.select(*qcols(self.payload)), self.payload, self.encoding)
-        return deduplicate_keyed(fingerprinted, self.keys)
+        self._check_delivery(rows)
+        return deduplicate_keyed(self._fingerprinted(rows.select(*qcols(self.columns))), self.keys)
+
+    def _replayed(self, events: DataFrame) -> DataFrame:
+        """The state that ``events`` of the log leave, with recomputed fingerprints and the key struct."""
+        return state_with_fingerprint(events, self.keys, self.payload, self.encoding, self.added)
+
+    def _replace_latest(self, table: DataFrame, day: dt.date) -> None:
+        table.select(*qcols(self.columns), HASH).write.mode("overwrite").parquet(self.latest_path)
+        self._mark_latest(day)
 
     def state_before(self, day: str | dt.date) -> DataFrame:
         """The table before ``day`` with fingerprints and the key struct.
@@ -211,10 +317,10 @@ class ChangeStore:
         days = self.days()
         if days and d > days[-1] and self._latest_holds() == days[-1]:
             return with_key(self.latest(), self.keys)
-        return state_with_fingerprint(events_before(self._log_or_empty(), d), self.keys, self.payload, self.encoding)
+        return self._replayed(events_before(self._log_or_empty(), d))
 
     def _changes(self, new: DataFrame, day: dt.date) -> DataFrame:
-        return diff_keyed(self.state_before(day), new, self.payload)
+        return diff_keyed(self.state_before(day), new, self.columns)
 
     def changes_for(self, rows: DataFrame, day: str | dt.date) -> DataFrame:
         """The events integrating ``rows`` as ``day`` would log, without writing anything."""
@@ -233,70 +339,103 @@ class ChangeStore:
         try:
             observed, counts = observed_counts(self._changes(new, d))
             self.replace_day(observed, d)
-            new.select(*qcols(self.payload), HASH).write.mode("overwrite").parquet(self.latest_path)
-            self._mark_latest(d)
+            self._replace_latest(new, d)
+        finally:
+            new.unpersist()
+        return _result(d, counts.get)
+
+    def backfill(self, rows: DataFrame, day: str | dt.date) -> IntegrationResult:
+        """Put a day that was delivered late, or corrected since, into its place in the history.
+
+        Its events are its differences from the day logged before it. The next logged day's
+        events become its differences from the new day, so that its own table and every later
+        one stay as they were. No other day is written, and doing it again leaves the same log.
+        The latest table is untouched, unless no later day is logged: then this is :meth:`integrate`.
+        """
+        d = as_day(day)
+        later = [x for x in self.days() if x > d]
+        if not later:
+            return self.integrate(rows, d)
+        new = self._prepare(rows).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            log = self.log()
+            own, counts = observed_counts(diff_keyed(self._replayed(events_before(log, d)), new, self.columns))
+            following = diff_keyed(new, self._replayed(events_until(log, later[0])), self.columns)
+            events = own.withColumn(DAY, F.lit(d)).unionByName(following.withColumn(DAY, F.lit(later[0])))
+            self.replace_days(events, [d, later[0]])
         finally:
             new.unpersist()
-        m = counts.get
-        return IntegrationResult(d, int(m.get("insertions", 0)), int(m.get("deletions", 0)), int(m.get("updates", 0)))
-
-    def integrate_deliveries(self, dumps: DataFrame, files: DataFrame) -> list[dt.date]:
-        """Catch up on every delivered file in one distributed pass; returns the days written.
-
-        Files are taken in arrival order: a file received after a file of a
-        later day is rejected as late, and of the rest the newest file per
-        shard and day is used. Days already in the log before its last day
-        are skipped; the last logged day and every later day are (re)built
-        against the state before them, so rerunning the whole job leaves the
-        same log. Instead of one run per day, all days are diffed at once by a
-        window per key over the day snapshots, then written together; quiet
-        days get an empty folder.
+        return _result(d, counts.get)
+
+    def integrate_days(self, rows: DataFrame, days: Sequence[dt.date]) -> list[dt.date]:
+        """Integrate several days, delivered together, in one distributed pass; returns the days written.
+
+        ``rows`` carry their ``dump_day``; one of ``days`` without rows is an empty table. Days
+        before the last logged one are skipped. It and every later day are (re)built against the
+        state before them, so a rerun leaves the same log. All days are diffed at once by a window
+        per key over their snapshots, which are persisted, as the latest table is then replaced by
+        each day's in turn. All events get into the log together; quiet days get an empty folder.
         """
         logged = self.days()
-        status = delivery_status(files)
-        accepted = latest_files(files, None, accepted_only=True)
-        accepted_days = sorted(r[0] for r in accepted.select(DUMP_DAY).distinct().collect())
-        start = logged[-1] if logged else None
-        todo = [d for d in accepted_days if start is None or d >= start]
-        self._record_deliveries(status, start)
+        todo = [d for d in sorted(set(days)) if not logged or d >= logged[-1]]
         if not todo:
             return []
-        base_log = self._log_or_empty()
-        if start is not None:
-            base_log = events_before(base_log, todo[0])
+        self._check_delivery(rows)
         initial_day = todo[0] - dt.timedelta(days=1)
-        initial = state_with_fingerprint(base_log, self.keys, self.payload, self.encoding).withColumn(DUMP_DAY, F.lit(initial_day))
-        rows = dumps.join(accepted.where(F.col(DUMP_DAY).isin(todo)).select(FILE_ID, DUMP_DAY), FILE_ID)
-        delivered = [c for c in dumps.columns if c != FILE_ID]
-        check_reserved(delivered)
-        check_schema(self.payload, delivered)
-        fingerprinted = with_fingerprint(rows.select(DUMP_DAY, *qcols(self.payload)), self.payload, self.encoding)
-        states = deduplicate_keyed(fingerprinted, self.keys, by=[DUMP_DAY])
-        all_states = states.unionByName(initial.select(states.columns))
-        seq = [initial_day, *todo]
-        calendar = self.spark.createDataFrame(
-            [(d, p, n) for d, p, n in zip(seq, [None, *seq[:-1]], [*seq[1:], None])],
-            T.StructType(
-                [T.StructField(DUMP_DAY, T.DateType()), T.StructField("previous_day", T.DateType()), T.StructField("next_day", T.DateType())]
-            ),
-        )
-        changes = series_changes(all_states, calendar, self.payload).where(F.col(DAY) > F.lit(initial_day))
-        for d in set(self.days()).intersection(todo):  # a corrected day may have no event left to replace its old ones
-            self.replace_day(self._empty_log().drop(DAY), d)
-        logio.write_days(changes.select(*qcols(self.payload), HASH, OPERATION, DAY), self.log_root)
-        written = set(self.days())
-        for d in todo:
-            if d not in written:
-                self.replace_day(self._empty_log().drop(DAY), d)
-        last_files = [r[0] for r in latest_files(files, [todo[-1]], accepted_only=True).select(FILE_ID).collect()]
-        last = self._prepare(dumps.where(F.col(FILE_ID).isin(last_files)))
-        last.select(*qcols(self.payload), HASH).write.mode("overwrite").parquet(self.latest_path)
-        self._mark_latest(todo[-1])
+        initial = self._replayed(events_before(self._log_or_empty(), todo[0])).withColumn(DUMP_DAY, F.lit(initial_day))
+        delivered = self._fingerprinted(rows.where(F.col(DUMP_DAY).isin(todo)).select(DUMP_DAY, *qcols(self.columns)))
+        states = deduplicate_keyed(delivered, self.keys, by=[DUMP_DAY]).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            seq = [initial_day, *todo]
+            calendar = self.spark.createDataFrame(
+                list(zip(seq, [None, *seq[:-1]], [*seq[1:], None], strict=True)), f"{DUMP_DAY} date, previous_day date, next_day date"
+            )
+            changes = series_changes(states.unionByName(initial.select(states.columns)), calendar, self.columns)
+            self.replace_days(changes.where(F.col(DAY) > F.lit(initial_day)), todo)
+            for d in todo:
+                self._replace_latest(states.where(F.col(DUMP_DAY) == F.lit(d)), d)
+        finally:
+            states.unpersist()
         return todo
 
-    def _record_deliveries(self, status: DataFrame, start: dt.date | None) -> None:
+    def integrate_deliveries(self, dumps: DataFrame, files: DataFrame, backfill_late: bool = False) -> list[dt.date]:
+        """Catch up on every delivered file; returns the days written.
+
+        Files are taken in arrival order: one received after a file of a later day is late. Of
+        the others, the newest per shard and day is used, all days in one pass (see
+        :meth:`integrate_days`). Late files are rejected and recorded with the reason. With
+        ``backfill_late`` their days are put into their place in the history afterwards, one by
+        one in order of arrival, from the newest file of each shard, late or not.
+        """
+        logged = self.days()
+        start = logged[-1] if logged else None
+        status = delivery_status(files)
+        self._record_deliveries(status, start, backfill_late)
+        accepted = latest_files(files, None, accepted_only=True).select(FILE_ID, DUMP_DAY)
+        written = self.integrate_days(dumps.join(accepted, FILE_ID), [r[0] for r in accepted.select(DUMP_DAY).distinct().collect()])
+        if backfill_late:
+            late = status.where(F.col("status") == "rejected_late").groupBy(DUMP_DAY).agg(F.max("received_at").alias("arrived"))
+            for d, _ in late.orderBy("arrived", DUMP_DAY).collect():
+                newest = latest_files(files, [d]).select(FILE_ID)
+                self.backfill(dumps.join(newest, FILE_ID, "left_semi"), d)
+                written.append(d)
+        return sorted(written)
+
+    def integrate_parts(self, dumps: DataFrame, parts: DataFrame, part: str) -> list[dt.date]:
+        """Catch up on deliveries of which each holds only some parts of the table; returns the days written.
+
+        ``parts`` lists what was sent (see :func:`~snapdelta.sources.deliveries.parts_in_force`), and
+        the column ``part``, which both tables have, names a row's part of its file. It is never
+        NULL. A part that wasn't sent keeps the rows it was last sent with, so none are logged as
+        deleted; one that was sent without rows loses them. The files in force must still be there.
+        """
+        days = [r[0] for r in parts.select(DUMP_DAY).distinct().collect()]
+        rows = dumps.join(parts_in_force(parts, part), [FILE_ID, part]).drop(part)
+        return self.integrate_days(rows, days)
+
+    def _record_deliveries(self, status: DataFrame, start: dt.date | None, backfill_late: bool) -> None:
         """Add the files not seen by an earlier run; what is recorded of the others stays."""
-        late = F.col("status") == "rejected_late"
+        late = F.lit(not backfill_late) & (F.col("status") == "rejected_late")
         old = F.lit(False) if start is None else F.col(DUMP_DAY) < F.lit(start)
         reason = F.when(late, F.lit("a file of a later day was received earlier")).when(old, F.lit("day already in the log"))
         seen = status.select(FILE_ID, "shard", DUMP_DAY, "received_at", reason.alias("reason"))
@@ -311,20 +450,29 @@ class ChangeStore:
     # -- reading history --------------------------------------------------------
     def as_of(self, day: str | dt.date) -> DataFrame:
         """The table as it stood on ``day`` (inclusive), payload only; empty before the first event."""
-        return replay_keyed(events_until(self.log(), day), self.keys).select(*qcols(self.payload))
+        return replay_keyed(events_until(self.log(), day), self.keys).select(*qcols(self.columns))
+
+    def verify(self, dumps: DataFrame, files: DataFrame) -> DataFrame:
+        """Whether the log gives back every delivered day's table, as a check before its dumps are deleted.
+
+        One row per dump day with the numbers of missing, surplus and different rows (see
+        :func:`~snapdelta.operators.proof.compare_with_log`).
+        """
+        newest = latest_files(files).select(FILE_ID, DUMP_DAY)
+        rows = self._fingerprinted(dumps.join(newest, FILE_ID).select(DUMP_DAY, *qcols(self.columns)))
+        snapshots = with_key(rows, self.keys).groupBy(DUMP_DAY, KEY_STRUCT).agg(F.min(HASH).alias(HASH))
+        days = sorted(r[0] for r in newest.select(DUMP_DAY).distinct().collect())
+        return compare_with_log(snapshots, self.log(), days, self.keys, self.payload, self.encoding, self.added)
 
     def export(self, day: str | dt.date, path: str) -> DataFrame:
         """Write the table as of ``day`` to ``path`` (outside the store), replacing it; returns it read back."""
-        target = os.path.abspath(path) if "://" not in path else path
-        root = os.path.abspath(self.root) if "://" not in self.root else self.root
-        if target == root or target.startswith(root.rstrip("/") + "/"):
-            raise ValueError(f"refusing to export into the store ({path} is inside {self.root})")
+        check_outside(self.spark, path, self.root)
         self.as_of(day).write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
     def rebuild_latest(self) -> DataFrame:
         """Recompute the latest table from the log (fingerprints recomputed) and replace it."""
-        state = state_with_fingerprint(self.log(), self.keys, self.payload, self.encoding).select(*qcols(self.payload), HASH)
+        state = self._replayed(self.log()).select(*qcols(self.columns), HASH)
         state.write.mode("overwrite").parquet(self.latest_path)
         days = self.days()
         if days:
@@ -337,9 +485,9 @@ class ChangeStore:
         The result is written to a new folder and then swapped in.
         """
         current = with_key(self.latest(), self.keys)
-        changed = with_key(events.select(*qcols(self.payload), HASH, OPERATION), self.keys)
-        kept = current.join(changed.select(KEY_STRUCT), KEY_STRUCT, "left_anti").select(*qcols(self.payload), HASH)
-        upserts = changed.where(F.col(OPERATION) != "DELETE").select(*qcols(self.payload), HASH)
+        changed = with_key(events.select(*qcols(self.columns), HASH, OPERATION), self.keys)
+        kept = current.join(changed.select(KEY_STRUCT), KEY_STRUCT, "left_anti").select(*qcols(self.columns), HASH)
+        upserts = changed.where(F.col(OPERATION) != "DELETE").select(*qcols(self.columns), HASH)
         merged = kept.unionByName(upserts)
         staging = os.path.join(self.root, f"_latest-{uuid.uuid4().hex[:12]}")
         merged.write.parquet(staging)
@@ -348,19 +496,31 @@ class ChangeStore:
         return self.latest()
 
     def compact(self, cutoff: str | dt.date) -> DataFrame:
-        """Fold all events up to ``cutoff`` into one baseline day, replacing the log as a whole.
+        """Fold all events up to ``cutoff`` into one baseline day; later days stay as they are, empty ones included."""
+        c = as_day(cutoff)
+        new_log = compacted(self.log(), c, self.keys, self.payload, self.encoding, self.added)
+        return self._replace_log(new_log, [c, *(d for d in self.days() if d > c)], f"compacted {c.isoformat()}")
+
+    def thin(self, before: str | dt.date) -> DataFrame:
+        """Keep, of the days before ``before``, only the last logged one of each week; returns the new log.
 
-        The compacted log is written to a folder of its own and comes into force by
-        a marker file written last, so a failure at any point leaves the old log in
-        force and complete. The old log stays beside it, for the operator to remove
-        once checked.
+        Made from the log alone. Replaying it to a kept day gives the same table as before.
         """
-        c = as_day(cutoff)
-        new_log = compacted(self.log(), c, self.keys, self.payload, self.encoding)
-        target = self._compacted_root(max(self._compactions(), default=0) + 1)
-        logio.write_days(new_log, target)
-        logio.write_text(self.spark, os.path.join(target, COMPACTED_MARK), c.isoformat())
-        return self.log()
+        kept = weekly_days(self.days(), as_day(before))
+        states = thinned_states(self.log(), kept, self.keys, self.payload, self.encoding, self.added)
+        return self._replace_log(transitions(states, self.columns), list(kept.values()), f"thinned before {before}")
+
+    def repair(self) -> DataFrame:
+        """Rewrite a damaged log so that a key has at most one event a day, each a real change; returns the new log.
+
+        Every day stays recorded, also without events.
+        """
+        states = repaired_states(self.log(), self.keys, self.payload, self.encoding, self.added)
+        return self._replace_log(transitions(states, self.columns), self.days(), "repaired")
+
+
+def _result(day: dt.date, counts: dict) -> IntegrationResult:
+    return IntegrationResult(day, *(int(counts.get(c, 0)) for c in ("insertions", "deletions", "updates")))
 
 
 def _remove(spark: SparkSession, path: str) -> None:

@@ -67,10 +67,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def write_whole_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new small text file that appears under its name only once it is complete."""
+    unfinished = os.path.join(os.path.dirname(path), f"_{os.path.basename(path)}")
+    write_text(spark, unfinished, text)
+    fs, p = _fs(spark, unfinished)
+    if not fs.rename(p, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)):
+        raise FileExistsError(path)
+
+
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of what lies in ``folder``; none if it doesn't exist."""
+    fs, p = _fs(spark, folder)
+    return [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
+
+
 def numbered_folders(spark: SparkSession, root: str, prefix: str) -> list[int]:
     """Numbers of the folders in ``root`` named ``prefix`` and a number, ascending."""
-    fs, p = _fs(spark, root)
-    names = [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
+    names = file_names(spark, root)
     return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix) and name.removeprefix(prefix).isdigit())
 
 

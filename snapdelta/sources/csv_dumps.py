@@ -12,7 +12,8 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Sequence
-from functools import reduce
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,20 +21,37 @@ from pyspark.sql import functions as F
 from snapdelta.functions.columns import FILE_ID, qcols
 
 SEPARATOR = ";"
+HEADERS_AT_ONCE = 16
 
 # File id taken from the file name: the leading digits of its base name.
 FILE_ID_PATTERN = r"([0-9]+)[^/]*$"
 
 
+def _first_line(spark: SparkSession, path: str) -> str | None:
+    """The first line of a text file, decompressed by its name's ending; reads no more than a buffer of it."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    file = jvm.org.apache.hadoop.fs.Path(path)
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(file)
+    stream = file.getFileSystem(conf).open(file)
+    try:
+        text = codec.createInputStream(stream) if codec else stream
+        return jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(text, "UTF-8")).readLine()
+    finally:
+        stream.close()
+
+
 def _by_header(spark: SparkSession, paths: list[str]) -> list[list[str]]:
     """The files below ``paths`` grouped by their header line; files without any line are left out.
 
-    Reads the first line of each file only. There are as many files as deliveries.
+    One job lists the files. Their first lines are then read through the file system, many at
+    a time and without a job each. There are as many files as deliveries.
     """
+    found = [r[0] for r in spark.read.format("binaryFile").load(paths).select("path").collect()]
     groups = defaultdict(list)
-    for (path,) in spark.read.format("binaryFile").load(paths).select("path").collect():
-        if header := spark.read.text(path).first():
-            groups[header[0].rstrip("\r")].append(path)
+    with ThreadPoolExecutor(HEADERS_AT_ONCE) as pool:
+        for path, header in zip(found, pool.map(partial(_first_line, spark), found), strict=True):
+            if header:
+                groups[header.removeprefix("\ufeff")].append(path)
     return list(groups.values())
 
 

@@ -107,6 +107,23 @@ def all_day_rows(dumps: DataFrame, files: DataFrame, accepted_only: bool = False
     return dumps.join(chosen, FILE_ID, "inner")
 
 
+def parts_in_force(parts: DataFrame, part: str) -> DataFrame:
+    """Which file holds each part of the table on each dump day: ``(file_id, part, dump_day)``.
+
+    ``parts`` lists what was sent: the manifest's columns and the column ``part``, which names
+    the part of the shard (a department, say) that a file holds. What was sent last stays in
+    force until the same part is sent again, so a part that is missing on a day is carried
+    forward. The result has one row per part and day.
+    """
+    calendar = parts.select(DUMP_DAY).distinct().withColumn("_n", F.row_number().over(Window.orderBy(DUMP_DAY)))
+    newest = Window.partitionBy(SHARD, part, DUMP_DAY).orderBy(F.desc(RECEIVED_AT), F.desc(FILE_ID))
+    sent = parts.withColumn("_rank", F.row_number().over(newest)).where("_rank = 1").join(calendar, DUMP_DAY)
+    following = F.lead("_n").over(Window.partitionBy(SHARD, part).orderBy("_n"))
+    last = F.max("_n").over(Window.partitionBy())
+    held = sent.select(FILE_ID, part, F.col("_n").alias("_from"), F.coalesce(following - 1, last).alias("_to"))
+    return held.select(FILE_ID, part, F.explode(F.sequence("_from", "_to")).alias("_n")).join(calendar, "_n").drop("_n")
+
+
 def dump_days(files: DataFrame) -> DataFrame:
     """Each dump day with a file, its previous and next dump day.
 

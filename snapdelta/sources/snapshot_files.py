@@ -25,3 +25,16 @@ def read_snapshot(spark: SparkSession, path: str, payload: Sequence[str], with_h
 def write_snapshot(df: DataFrame, path: str) -> None:
     """Replace the folder at ``path`` with ``df``."""
     df.write.mode("overwrite").parquet(path)
+
+
+def check_outside(spark: SparkSession, path: str, store: str) -> None:
+    """Refuse to write to ``path`` if that would touch the folder ``store``: the same folder, one inside it or one around it.
+
+    Both are first made absolute by their file system, so relative paths and ``..`` don't hide it.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    target, kept = (
+        str(p.getFileSystem(conf).makeQualified(p).toString()).rstrip("/") + "/" for p in map(jvm.org.apache.hadoop.fs.Path, (path, store))
+    )
+    if target.startswith(kept) or kept.startswith(target):
+        raise ValueError(f"refusing to export into the store ({path} overlaps {store})")

@@ -8,7 +8,7 @@ import pytest
 
 from compare import assert_same_rows, duck
 from table_folders import data_root
-from snapdelta.plans import dump_audits, dump_diffs, dump_series, integration, log_history, reports
+from snapdelta.plans import dump_audits, dump_diffs, dump_series, integration, log_history, log_upkeep, reports
 
 CASES = [
     (dump_diffs.inserted_addresses, dump_diffs.INSERTED_ADDRESSES_SQL),
@@ -49,6 +49,10 @@ CASES = [
     (integration.first_load, integration.FIRST_LOAD_SQL),
     (integration.rerun_redelivered_day, integration.RERUN_REDELIVERED_DAY_SQL),
     (integration.integrate_all_deliveries, integration.INTEGRATE_ALL_DELIVERIES_SQL),
+    (integration.backfill_late_deliveries, integration.BACKFILL_LATE_DELIVERIES_SQL),
+    (log_upkeep.repair_log, log_upkeep.REPAIR_LOG_SQL),
+    (log_upkeep.thin_log, log_upkeep.THIN_LOG_SQL),
+    (log_upkeep.compact_between_days, log_upkeep.COMPACT_BETWEEN_DAYS_SQL),
     (integration.delivery_report, integration.DELIVERY_REPORT_SQL),
     (integration.merge_day_into_latest, integration.MERGE_DAY_INTO_LATEST_SQL),
     (integration.rebuild_latest, integration.REBUILD_LATEST_SQL),
@@ -92,7 +96,7 @@ def test_job_matches_expected_sql(spark, folder, job, sql):
         (integration.integrate_day, integration.INTEGRATE_DAY_SQL),
         (integration.integrate_all_deliveries, integration.INTEGRATE_ALL_DELIVERIES_SQL),
         (reports.latest_report, reports.LATEST_REPORT_SQL),
-    (reports.report_as_of, reports.REPORT_AS_OF_SQL),
+        (reports.report_as_of, reports.REPORT_AS_OF_SQL),
         (log_history.table_size_by_day, log_history.TABLE_SIZE_BY_DAY_SQL),
     ],
     ids=lambda c: getattr(c, "__name__", "sql"),
