@@ -62,6 +62,7 @@ from snapdelta.sources import change_log as logio
 from snapdelta.sources.deliveries import delivery_status, latest_files, parts_in_force
 from snapdelta.sources.snapshot_files import check_outside
 from snapdelta.sources.tables import as_day
+from snapdelta.sources.workspace import delete_scratch
 
 
 # Marker file inside the latest folder: the day and encoding the table holds.
@@ -255,7 +256,7 @@ class ChangeStore:
         self._write_log(events, days, aside)
         logio.write_text(self.spark, os.path.join(aside, READY_MARK), "")
         self._put_into_log(aside)
-        _remove(self.spark, aside)
+        delete_scratch(self.spark, aside)
 
     def _finish_replacement(self) -> None:
         """Put changes into the log that were complete when an earlier run broke off."""
@@ -492,7 +493,7 @@ class ChangeStore:
         staging = os.path.join(self.root, f"_latest-{uuid.uuid4().hex[:12]}")
         merged.write.parquet(staging)
         self.spark.read.parquet(staging).write.mode("overwrite").parquet(self.latest_path)
-        _remove(self.spark, staging)
+        delete_scratch(self.spark, staging)
         return self.latest()
 
     def compact(self, cutoff: str | dt.date) -> DataFrame:
@@ -521,9 +522,3 @@ class ChangeStore:
 
 def _result(day: dt.date, counts: dict) -> IntegrationResult:
     return IntegrationResult(day, *(int(counts.get(c, 0)) for c in ("insertions", "deletions", "updates")))
-
-
-def _remove(spark: SparkSession, path: str) -> None:
-    """Delete a folder this store created itself in the same call."""
-    fs, p = logio._fs(spark, path)
-    fs.delete(p, True)

@@ -33,3 +33,9 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the shared folder (not created)."""
     return os.path.join(shared_dir(spark), f"snapdelta-{name}-{uuid.uuid4().hex[:12]}")
+
+
+def delete_scratch(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job made itself in the same run and no longer needs."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
