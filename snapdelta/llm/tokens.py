@@ -100,7 +100,7 @@ class TextEncoder:
             if b"|" in word and (b"<|" in word or b"|>" in word):  # may be a control token, which is told by its exact spelling
                 parts.add(word)
                 continue
-            lower = word.lower()
+            lower = word.lower() if word.isascii() else word  # other words are composed before they are lower-cased
             stem = lower.rstrip(MARKS)
             if not stem[-1:].isalnum():
                 stem = lower

@@ -8,7 +8,7 @@ import numpy as np
 
 from snapdelta.llm.components import connected_components
 from snapdelta.llm.embedding_links import link_embeddings
-from snapdelta.llm.passages import remove_passages, repeated_passages
+from snapdelta.llm.passages import remove_passages, repeated_passages, without_repeated_passages
 from snapdelta.llm.simhash import fingerprint, near_duplicates
 
 
@@ -112,3 +112,24 @@ def test_passages_with_an_inserted_or_deleted_word_are_found(spark):
     found = {(row["doc_id"], row["start"], row["end"], row["kept_id"], row["kept_start"]) for row in repeated_passages(documents).collect()}
     assert found <= expected
     assert len(found) >= 0.95 * len(expected)
+
+
+def test_rows_that_share_an_id_lose_only_their_own_passages(spark):
+    rng = random.Random(8)
+    text = lambda n: " ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(n))
+    shared, own = text(60), [text(70) for _ in range(4)]
+    texts = [(1, f"{own[0]} {shared}"), (2, "short"), (2, f"{shared} {own[1]}"), (None, f"{own[2]} {shared}"), (3, own[3]), (3, own[3]), (4, own[3].upper())]
+    documents = spark.createDataFrame([(n, x, "kept") for n, x in texts], "doc_id long, text string, start string")
+    left = sorted(((r["doc_id"], r["text"].strip(), r["start"]) for r in without_repeated_passages(documents).collect()), key=repr)
+    assert left == sorted([(1, texts[0][1], "kept"), (2, "short", "kept"), (2, own[1], "kept"), (None, own[2], "kept"), (3, own[3], "kept")], key=repr)
+    found = {(r["doc_id"], r["start"], r["end"], r["kept_id"], r["cluster_id"]) for r in repeated_passages(documents).collect()}
+    assert found == {(2, 0, 60, 1, 1), (None, 70, 130, 1, 1), (3, 0, 70, 3, 3), (4, 0, 70, 3, 3)}
+
+
+def test_long_common_texts_are_compared_in_parts(spark):
+    rng = random.Random(9)
+    words = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(7000)]
+    edited = [*words[:3000], "inserted", *words[3001:]]
+    documents = spark.createDataFrame([(0, " ".join(words)), (1, " ".join(edited)), (2, "again and again " * 3000)], "doc_id long, text string")
+    assert [tuple(r)[:4] for r in repeated_passages(documents).collect()] == [(1, 0, 7000, 0)]
+    assert repeated_passages(documents.limit(0)).collect() == []
