@@ -9,6 +9,7 @@ folder.
 
 from __future__ import annotations
 
+import gc
 import os
 import tempfile
 import uuid
@@ -39,3 +40,13 @@ def delete_scratch(spark: SparkSession, path: str) -> None:
     """Delete a folder that the calling job made itself in the same run and no longer needs."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files of finished steps now.
+
+    It deletes them when the driver's garbage collection finds their plans gone. A driver with
+    much free memory may not collect for long, while the files of a long job fill the disks.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
