@@ -47,6 +47,8 @@ def release_shuffles(spark: SparkSession) -> None:
 
     It deletes them when the driver's garbage collection finds their plans gone. A driver with
     much free memory may not collect for long, while the files of a long job fill the disks.
+    The scheduler holds on to the last job until the next one, hence the small one here.
     """
+    spark.range(1).count()
     gc.collect()
     spark.sparkContext._jvm.System.gc()
