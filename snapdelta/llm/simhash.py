@@ -67,6 +67,18 @@ def signatures(classes: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFram
     return spread.select(signature.alias("signature"), *classes.columns)
 
 
+def close_fingerprints(classes: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """The ``first_id`` of either fingerprint, as ``a`` and ``b``, of each pair within ``max_distance`` bits.
+
+    Spark takes the signatures for as small as the fingerprints they come from and would
+    send them all through the driver, hence the hint to sort and merge them.
+    """
+    left, right = signatures(classes, max_distance).alias("a"), signatures(classes, max_distance).alias("b")
+    close = F.bit_count(F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint"))) <= max_distance
+    same = (F.col("a.signature") == F.col("b.signature")) & (F.col("a.fingerprint") < F.col("b.fingerprint"))
+    return left.join(right.hint("merge"), same & close).select(F.col("a.first_id").alias("a"), F.col("b.first_id").alias("b"))
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` of every row.
 
@@ -81,11 +93,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
     fingerprints(documents, shingle_words).write.parquet(staged)
     hashed = spark.read.parquet(staged)
     classes = hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    left, right = signatures(classes, max_distance).alias("a"), signatures(classes, max_distance).alias("b")
-    close = F.bit_count(F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint"))) <= max_distance
-    same = (F.col("a.signature") == F.col("b.signature")) & (F.col("a.fingerprint") < F.col("b.fingerprint"))
-    links = left.join(right, same & close).select(F.col("a.first_id").alias("a"), F.col("b.first_id").alias("b"))
-    components = connected_components(links)
+    components = connected_components(close_fingerprints(classes, max_distance))
     named = classes.join(components, classes["first_id"] == components["node"], "left")
     named = named.select("fingerprint", F.coalesce("component", "first_id").alias("component_id"))
     return hashed.join(named, "fingerprint").select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")

@@ -9,7 +9,7 @@ import numpy as np
 from snapdelta.llm.components import connected_components
 from snapdelta.llm.embedding_links import link_embeddings
 from snapdelta.llm.passages import remove_passages, repeated_passages, without_repeated_passages
-from snapdelta.llm.simhash import fingerprint, near_duplicates
+from snapdelta.llm.simhash import close_fingerprints, fingerprint, near_duplicates
 
 
 def _components(ids, linked):
@@ -50,6 +50,13 @@ def test_simhash_components_equal_all_pairs(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_signatures_are_not_sent_through_the_driver(spark, tmp_path):
+    spark.range(100).selectExpr("id as fingerprint", "id as first_id").write.parquet(str(tmp_path / "classes"))
+    links = close_fingerprints(spark.read.parquet(str(tmp_path / "classes")))
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_embedding_links_equal_all_pairs(spark):
     rng = np.random.default_rng(1)
     centres = rng.standard_normal((5, 16))
