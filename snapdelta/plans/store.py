@@ -368,14 +368,15 @@ class ChangeStore:
             new.unpersist()
         return _result(d, counts.get)
 
-    def integrate_days(self, rows: DataFrame, days: Sequence[dt.date]) -> list[dt.date]:
+    def integrate_days(self, rows: DataFrame, days: Sequence[dt.date], every_latest: bool = False) -> list[dt.date]:
         """Integrate several days, delivered together, in one distributed pass; returns the days written.
 
         ``rows`` carry their ``dump_day``; one of ``days`` without rows is an empty table. Days
         before the last logged one are skipped. It and every later day are (re)built against the
         state before them, so a rerun leaves the same log. All days are diffed at once by a window
-        per key over their snapshots, which are persisted, as the latest table is then replaced by
-        each day's in turn. All events get into the log together; quiet days get an empty folder.
+        per key over their snapshots. All events get into the log together; quiet days get an empty
+        folder. The latest table is then replaced by the newest day's or, with ``every_latest``, by
+        each day's in turn.
         """
         logged = self.days()
         todo = [d for d in sorted(set(days)) if not logged or d >= logged[-1]]
@@ -393,7 +394,7 @@ class ChangeStore:
             )
             changes = series_changes(states.unionByName(initial.select(states.columns)), calendar, self.columns)
             self.replace_days(changes.where(F.col(DAY) > F.lit(initial_day)), todo)
-            for d in todo:
+            for d in todo if every_latest else todo[-1:]:
                 self._replace_latest(states.where(F.col(DUMP_DAY) == F.lit(d)), d)
         finally:
             states.unpersist()
@@ -406,14 +407,16 @@ class ChangeStore:
         the others, the newest per shard and day is used, all days in one pass (see
         :meth:`integrate_days`). Late files are rejected and recorded with the reason. With
         ``backfill_late`` their days are put into their place in the history afterwards, one by
-        one in order of arrival, from the newest file of each shard, late or not.
+        one in order of arrival, from the newest file of each shard, late or not. The latest table
+        is then written for the newest day only, otherwise after each day.
         """
         logged = self.days()
         start = logged[-1] if logged else None
         status = delivery_status(files)
         self._record_deliveries(status, start, backfill_late)
         accepted = latest_files(files, None, accepted_only=True).select(FILE_ID, DUMP_DAY)
-        written = self.integrate_days(dumps.join(accepted, FILE_ID), [r[0] for r in accepted.select(DUMP_DAY).distinct().collect()])
+        days = [r[0] for r in accepted.select(DUMP_DAY).distinct().collect()]
+        written = self.integrate_days(dumps.join(accepted, FILE_ID), days, every_latest=not backfill_late)
         if backfill_late:
             late = status.where(F.col("status") == "rejected_late").groupBy(DUMP_DAY).agg(F.max("received_at").alias("arrived"))
             for d, _ in late.orderBy("arrived", DUMP_DAY).collect():

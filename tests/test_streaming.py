@@ -115,6 +115,19 @@ def test_rerunning_the_whole_catch_up_leaves_the_same_log(spark, tmp_path):
     assert [d.day for d in store.days()] == [1, 2, 3, 5]
 
 
+def test_latest_table_is_written_once_for_several_days_and_after_each_day_of_a_catch_up(spark, tmp_path, monkeypatch):
+    written, replace = [], ChangeStore._replace_latest
+    monkeypatch.setattr(ChangeStore, "_replace_latest", lambda self, table, day: (written.append(day.day), replace(self, table, day)))
+    days = manifest(spark).select(FILE_ID, "dump_day").where("file_id in (1, 3, 4)")
+    store = ChangeStore(spark, str(tmp_path / "days"))
+    store.integrate_days(all_rows(spark).join(days, FILE_ID), [dt.date(2025, 1, n) for n in (1, 2, 3)])
+    assert written == [3]
+    assert as_set(store.latest().drop("hash_value")) == as_set(store.as_of("2025-01-03"))
+    written.clear()
+    ChangeStore(spark, str(tmp_path / "files")).integrate_deliveries(all_rows(spark), manifest(spark))
+    assert written == [1, 2, 3, 5]
+
+
 def test_current_table_survives_a_repeated_micro_batch_and_a_half_written_version(spark, tmp_path):
     store, checkpoint = ChangeStore(spark, str(tmp_path / "store")), str(tmp_path / "cp")
     table = CurrentTable(spark, str(tmp_path / "current"))
