@@ -84,7 +84,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
 
     Fingerprints link at ``max_distance`` differing bits or fewer, and a component is
     named by the smallest ``doc_id`` that links lead to, itself included. Documents of
-    one fingerprint are one node, so copies are never paired with each other. NULL and
+    one fingerprint are one node, so copies are never paired with each other. All joins are
+    merged, so no table passes through the driver. NULL and
     empty texts have fingerprint 0 and link like any other. Repeated rows stay repeated;
     columns other than ``doc_id`` and ``text`` are ignored.
     """
@@ -94,9 +95,9 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
     hashed = spark.read.parquet(staged)
     classes = hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     components = connected_components(close_fingerprints(classes, max_distance))
-    named = classes.join(components, classes["first_id"] == components["node"], "left")
+    named = classes.join(components.hint("merge"), classes["first_id"] == components["node"], "left")
     named = named.select("fingerprint", F.coalesce("component", "first_id").alias("component_id"))
-    return hashed.join(named, "fingerprint").select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+    return hashed.join(named.hint("merge"), "fingerprint").select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

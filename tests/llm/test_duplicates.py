@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 
-from snapdelta.llm.components import connected_components
+from snapdelta.llm.components import closer_stars, connected_components
 from snapdelta.llm.embedding_links import link_embeddings
 from snapdelta.llm.passages import remove_passages, repeated_passages, without_repeated_passages
 from snapdelta.llm.simhash import close_fingerprints, fingerprint, near_duplicates
@@ -57,6 +57,14 @@ def test_signatures_are_not_sent_through_the_driver(spark, tmp_path):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_components_are_not_sent_through_the_driver(spark, tmp_path):
+    spark.range(1, 100).selectExpr("id as a", "id - 1 as b").write.parquet(str(tmp_path / "links"))
+    spark.range(100).selectExpr("id as doc_id", "string(id) as text").write.parquet(str(tmp_path / "documents"))
+    for table in (closer_stars(spark.read.parquet(str(tmp_path / "links"))), near_duplicates(spark.read.parquet(str(tmp_path / "documents")))):
+        plan = table._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_embedding_links_equal_all_pairs(spark):
     rng = np.random.default_rng(1)
     centres = rng.standard_normal((5, 16))
