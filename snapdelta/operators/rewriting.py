@@ -56,7 +56,7 @@ def thinned_states(
     """
     spark = log.sparkSession
     days = spark.createDataFrame(sorted(kept.items()), f"{DAY} date, __kept date")
-    decisive = log.select(*same_day_order(log), DAY).join(days, DAY)
+    decisive = log.select(*same_day_order(log), DAY).join(F.broadcast(days), DAY)  # else a day's events would go to one task
     latest_first = -F.unix_date(F.col(DAY))
     latest = smallest_per_group(with_key(decisive, keys), [KEY_STRUCT, "__kept"], [latest_first])
     states = latest.select(KEY_STRUCT, *qcols([*payload, *added]), OPERATION, F.col("__kept").alias(DAY))

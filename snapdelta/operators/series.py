@@ -10,7 +10,8 @@ previous one:
 * present on P but not on the next dump day, a DELETE on that next day,
   carrying the row of P.
 
-The calendar of dump days is one row per day and joins as a broadcast.
+The calendar of dump days is one row per day and joins as a broadcast. Spark can't tell
+its size, so it is told to: otherwise all rows of a day would be sorted in one task.
 """
 
 from __future__ import annotations
@@ -54,7 +55,7 @@ def series_changes(
     """
     cols = list(payload) if attach is None else list(attach)
     by_key = Window.partitionBy(KEY_STRUCT).orderBy(DUMP_DAY)
-    s = states.select(KEY_STRUCT, DUMP_DAY, HASH).join(calendar, DUMP_DAY).select(
+    s = states.select(KEY_STRUCT, DUMP_DAY, HASH).join(F.broadcast(calendar), DUMP_DAY).select(
         KEY_STRUCT,
         DUMP_DAY,
         PREVIOUS_DAY,

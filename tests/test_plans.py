@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
 from rows import address, frame
+from snapdelta.functions.columns import ADDRESS_PAYLOAD
 from snapdelta.operators import replay as rp
+from snapdelta.operators import rewriting, series
+from snapdelta.operators.dedup import with_key
 from snapdelta.plans import dump_diffs, log_history, reports
 from snapdelta.plans.store import ChangeStore
 
@@ -42,6 +48,17 @@ def test_replay_prunes_day_partitions(spark, tmp_path):
     assert "PartitionFilters: [isnotnull(day" in plan and "2025-01-02" in plan
 
 
+def test_a_day_is_never_gathered_in_one_task(spark):
+    day = dt.date(2025, 1, 1)
+    rows = frame(spark, [address("k1", "01001", "1")]).withColumns({"hash_value": F.lit("h"), "operation": F.lit("INSERT")})
+    states = with_key(rows, ["cle_interop"]).withColumn("dump_day", F.lit(day) + F.length("numero"))
+    calendar = spark.createDataFrame([(day, None, None)], "dump_day date, previous_day date, next_day date")
+    log = rows.withColumn("day", F.lit(day) + F.length("numero"))
+    thinned = rewriting.thinned_states(log, {day: day}, ["cle_interop"], ADDRESS_PAYLOAD)
+    for df, column in ((series.series_changes(states, calendar, [], attach=[]), "dump_day"), (thinned, "day")):
+        assert f"Exchange hashpartitioning({column}#" not in plan_of(df)
+
+
 def test_report_aggregates_before_shuffling(spark, sf_small):
     plan = plan_of(reports.department_stats(spark, sf_small))
     assert plan.count("HashAggregate") >= 4
