@@ -43,6 +43,7 @@ from snapdelta.functions.columns import (
     ADDRESS_KEY,
     ADDRESS_PAYLOAD,
     DAY,
+    DELETE,
     DUMP_DAY,
     FILE_ID,
     HASH,
@@ -53,7 +54,7 @@ from snapdelta.functions.columns import (
 )
 from snapdelta.functions.fingerprint import STRICT, with_fingerprint
 from snapdelta.operators.dedup import deduplicate_keyed, with_key
-from snapdelta.operators.diff import diff_keyed, observed_counts
+from snapdelta.operators.diff import diff_keyed, observed_counts, union_changes
 from snapdelta.operators.proof import compare_with_log
 from snapdelta.operators.replay import compacted, events_before, events_until, replay_keyed, state_with_fingerprint
 from snapdelta.operators.rewriting import repaired_states, thinned_states, transitions, weekly_days
@@ -384,20 +385,26 @@ class ChangeStore:
             return []
         self._check_delivery(rows)
         initial_day = todo[0] - dt.timedelta(days=1)
-        initial = self._replayed(events_before(self._log_or_empty(), todo[0])).withColumn(DUMP_DAY, F.lit(initial_day))
+        initial = self._replayed(events_before(self._log_or_empty(), todo[0])).withColumn(DUMP_DAY, F.lit(initial_day)).persist(StorageLevel.MEMORY_AND_DISK)
         delivered = self._fingerprinted(rows.where(F.col(DUMP_DAY).isin(todo)).select(DUMP_DAY, *qcols(self.columns)))
         states = deduplicate_keyed(delivered, self.keys, by=[DUMP_DAY]).persist(StorageLevel.MEMORY_AND_DISK)
+        seq = [initial_day, *todo]
+        calendar = self.spark.createDataFrame(
+            list(zip(seq, [None, *seq[:-1]], [*seq[1:], None], strict=True)), f"{DUMP_DAY} date, previous_day date, next_day date"
+        )
+        narrow = [KEY_STRUCT, DUMP_DAY, HASH]
+        changes = series_changes(states.select(narrow).unionByName(initial.select(narrow)), calendar, self.columns, attach=[])
+        # The day whose table has the event's row. The changed rows are sent to where their day and key lie, not all rows to them.
+        row_day = F.when(F.col(OPERATION) == DELETE, F.col("previous_day")).otherwise(F.col(DAY))
+        changes = changes.select(KEY_STRUCT, DAY, OPERATION, row_day.alias(DUMP_DAY)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            seq = [initial_day, *todo]
-            calendar = self.spark.createDataFrame(
-                list(zip(seq, [None, *seq[:-1]], [*seq[1:], None], strict=True)), f"{DUMP_DAY} date, previous_day date, next_day date"
-            )
-            changes = series_changes(states.unionByName(initial.select(states.columns)), calendar, self.columns)
-            self.replace_days(changes.where(F.col(DAY) > F.lit(initial_day)), todo)
+            held = [changes.join(table, [DUMP_DAY, KEY_STRUCT]).drop(DUMP_DAY) for table in ((states, initial) if logged else (states,))]
+            self.replace_days(union_changes(held, [*self.columns, HASH, OPERATION, DAY]), todo)
             for d in todo if every_latest else todo[-1:]:
                 self._replace_latest(states.where(F.col(DUMP_DAY) == F.lit(d)), d)
         finally:
-            states.unpersist()
+            for table in (changes, states, initial):
+                table.unpersist()
         return todo
 
     def integrate_deliveries(self, dumps: DataFrame, files: DataFrame, backfill_late: bool = False) -> list[dt.date]:
