@@ -272,7 +272,7 @@ class ChangeStore:
         root = self.log_root
         columns = [c for c in self.spark.read.parquet(aside).columns if c not in RESERVED]
         events = logio.read_log(self.spark, aside, columns)
-        logio.write_days(events, root)
+        logio.write_days(events, root, rebalance=False)
         with_events = {r[0] for r in events.select(DAY).distinct().collect()}
         for d in sorted(set(logio.logged_days(self.spark, aside)) - with_events):
             logio.write_day(events.limit(0), root, d)

@@ -120,14 +120,15 @@ def write_day(events: DataFrame, root: str, day: str | dt.date) -> None:
     events.select(*qcols(cols)).write.mode("overwrite").parquet(day_path(root, day))
 
 
-def write_days(log: DataFrame, root: str) -> None:
+def write_days(log: DataFrame, root: str, rebalance: bool = True) -> None:
     """Write events of several days, replacing exactly the days present in ``log``.
 
     A rebalance before the write keeps files of similar size even when one day
-    (a baseline, say) holds most of the rows.
+    (a baseline, say) holds most of the rows. Events read from such files need no
+    other one.
     """
     (
-        log.hint("rebalance", DAY)
+        (log.hint("rebalance", DAY) if rebalance else log)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(DAY)
