@@ -1,20 +1,22 @@
-"""Scoring texts by a language model of the corpus: word counts, and a model that spells the words.
+"""Scoring texts by a model of the corpus that predicts each word from the words before it.
 
-The spelling model predicts a word's bytes bit by bit. For each of several context
-lengths it hashes the bytes before and looks up how often the bit was 1; a small
+Frequent words are predicted by context mixing (see :mod:`~snapdelta.llm.word_contexts`), all
+others together as one, which are then told apart by their shares. A word's share is that of its
+count, or, with the share of words that occur once, that of being spelt anew.
+
+The spelling model works in the same way on a word's bytes, bit by bit. For each of several
+context lengths it hashes the bytes before and looks up how often the bit was 1; a small
 network with gated weights mixes these predictions, learning online as words pass, and
-a table of past outcomes refines its answer. A word's probability is then that of
-its count, or, with the share of words that occur once, that of being spelt anew.
-Words are counted for each language apart. A text's language isn't given to the
-model: it weighs all of them, by how well each has predicted the text so far.
+a table of past outcomes refines its answer.
 """
 
 from __future__ import annotations
 
 import math
 import zlib
-from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
+from copy import copy
 from dataclasses import dataclass
 from itertools import repeat
 
@@ -24,9 +26,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapdelta.llm.tokens import text_bytes
+from snapdelta.llm.tokens import sliced, text_bytes
+from snapdelta.llm.word_contexts import ORDERS as WORD_ORDERS
+from snapdelta.llm.word_contexts import TextMixer, WordTree, count_bits
 from snapdelta.sources.tables import read_table
-from snapdelta.sources.workspace import scratch
+from snapdelta.sources.workspace import delete_scratch, scratch
 
 FOLDS, HELD_OUT_FOLD = 7, 2
 #: Stands for the end of a text among the words, and for the end of a word among its bytes.
@@ -40,10 +44,10 @@ BUCKETS = 33
 #: Words that every task keeps at hand. All others are looked up by a join.
 COMMON_WORDS = 1 << 17
 COUNTED_WORDS = 500_000
-#: Languages that are told apart, the most frequent ones; all others are counted together.
-LANGUAGES = 7
-#: Share of a language's words that come from any language.
-SHARED = 0.05
+#: Words that are predicted one by one from those before them, the most frequent ones.
+PREDICTED_WORDS = 1 << 12
+#: Slots for what follows the words before, for each number of them.
+MOST_TEXT_SLOT_BITS = 21
 
 
 def is_held_out(doc_id: int | None) -> bool:
@@ -51,27 +55,24 @@ def is_held_out(doc_id: int | None) -> bool:
     return zlib.crc32(b"" if doc_id is None else str(doc_id).encode()) % FOLDS == HELD_OUT_FOLD
 
 
-def count_words(texts: DataFrame, languages: list[str]) -> DataFrame:
-    """``word`` and ``counts``: how often it occurs in the documents to learn from, by language, others last."""
+def count_words(texts: DataFrame) -> DataFrame:
+    """``word`` and ``n``: how often it occurs in the documents to learn from."""
 
     def rows(counts):
-        found = [(word, kind, n) for kind, own in counts.items() for word, n in own.items()]
-        return pa.RecordBatch.from_arrays([pa.array(x, y) for x, y in zip(list(zip(*found)) or [()] * 3, (pa.binary(), pa.int32(), pa.int64()))], names=["word", "kind", "n"])
+        return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())], names=["word", "n"])
 
     def count(batches):
-        kinds, counts = {language: n for n, language in enumerate(languages)}, defaultdict(Counter)
+        counts: Counter[bytes] = Counter()
         for batch in batches:
-            for doc_id, text, language in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1)), batch.column(2).to_pylist()):
-                words, own = [*text.lower().split(), END], counts[kinds.get(language, len(languages))]
-                own.update(dict.fromkeys(words, 0) if is_held_out(doc_id) else words)
-                if sum(map(len, counts.values())) > COUNTED_WORDS:
+            for doc_id, text in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1))):
+                words = [*text.lower().split(), END]
+                counts.update(dict.fromkeys(words, 0) if is_held_out(doc_id) else words)
+                if len(counts) > COUNTED_WORDS:
                     yield rows(counts)
                     counts.clear()
         yield rows(counts)
 
-    found = texts.mapInArrow(count, "word binary, kind int, n long")
-    by_kind = [F.sum(F.when(F.col("kind") == kind, F.col("n")).otherwise(0)) for kind in range(len(languages) + 1)]
-    return found.groupBy("word").agg(F.array(*by_kind).alias("counts"))
+    return texts.mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 @dataclass
@@ -107,19 +108,16 @@ class Bits:
             yield bit, (self.data >> bit) & 1, node.astype(np.int64), [x.astype(np.int64) for x in slots]
 
 
-def _tables(words: DataFrame, slot_bits: int) -> np.ndarray:
-    """How often each bit was 0 and 1 in each slot, over all different words: order x value x slot."""
-    size = len(ORDERS) * 2 << slot_bits
+def _added_up(rows: DataFrame, size: int, count: Callable[[np.ndarray, pa.RecordBatch], None]) -> np.ndarray:
+    """A table of ``size`` numbers, to which ``count`` adds each batch of the rows."""
     part = min(size, 1 << 15)
 
-    def count(batches):
-        tables = np.zeros((len(ORDERS), 2 << slot_bits), np.float32)
+    def count_all(batches):
+        table = np.zeros(size, np.float32)
         for batch in batches:
             if batch.num_rows:
-                for _, value, _, slots in Bits.of(batch.column(0).to_pylist()).steps(slot_bits):
-                    for order, own in enumerate(slots):
-                        np.add.at(tables[order], own + (value.astype(np.int64) << slot_bits), np.float32(1))
-        parts = tables.reshape(-1, part)
+                count(table, batch)
+        parts = table.reshape(-1, part)
         used = [n for n, own in enumerate(parts) if own.any()]
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array([parts[n].tobytes() for n in used], pa.binary())], names=["part", "counts"])
 
@@ -131,10 +129,22 @@ def _tables(words: DataFrame, slot_bits: int) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([total.tobytes()], pa.binary())], names=["part", "counts"])
 
     schema = "part int, counts binary"
-    tables = np.zeros((size // part, part), np.float32)
-    for row in words.select("word").mapInArrow(count, schema).groupBy("part").applyInArrow(add, schema).toLocalIterator():
-        tables[row["part"]] = np.frombuffer(bytes(row["counts"]), np.float32)
-    return tables.reshape(len(ORDERS), 2, 1 << slot_bits)
+    table = np.zeros((size // part, part), np.float32)
+    for row in rows.mapInArrow(count_all, schema).groupBy("part").applyInArrow(add, schema).toLocalIterator():
+        table[row["part"]] = np.frombuffer(bytes(row["counts"]), np.float32)
+    return table.ravel()
+
+
+def _tables(words: DataFrame, slot_bits: int) -> np.ndarray:
+    """How often each bit was 0 and 1 in each slot, over all different words: order x value x slot."""
+
+    def count(table: np.ndarray, batch: pa.RecordBatch) -> None:
+        tables = table.reshape(len(ORDERS), 2 << slot_bits)
+        for _, value, _, slots in Bits.of(batch.column(0).to_pylist()).steps(slot_bits):
+            for order, own in enumerate(slots):
+                np.add.at(tables[order], own + (value.astype(np.int64) << slot_bits), np.float32(1))
+
+    return _added_up(words.select("word"), len(ORDERS) * 2 << slot_bits, count).reshape(len(ORDERS), 2, 1 << slot_bits)
 
 
 class Mixer:
@@ -158,6 +168,10 @@ class Mixer:
             zeros, ones = zeros - (value == 0), ones - (value == 1)
         return np.log((ones + 0.1) / (zeros + 0.1)), (zeros + ones > 0).sum(axis=0)
 
+    @staticmethod
+    def _odds(weights: np.ndarray, gate: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+        return sum(own[gate] * x for own, x in zip(weights.T.astype(np.float32), inputs))
+
     @staticmethod
     def _bucket(odds: np.ndarray) -> np.ndarray:
         return np.rint(np.clip(odds, -8, 8) * 2).astype(np.int64) + BUCKETS // 2
@@ -168,46 +182,45 @@ class Mixer:
             weights = self.weights[bit]
             for at in range(0, len(value), STEP):
                 own, x, y = gate[at : at + STEP], inputs[:, at : at + STEP], value[at : at + STEP]
-                odds = (weights[own].T * x).sum(axis=0)
+                odds = self._odds(weights, own, x)
                 missed = y - 1 / (1 + np.exp(-odds))
                 many = np.maximum(np.bincount(own, minlength=len(weights)), 64)
                 for n in range(len(ORDERS)):
                     weights[:, n] += LEARNING_RATE * np.bincount(own, missed * x[n], minlength=len(weights)) / many
-                np.add.at(self.seen, (y, node[at : at + STEP], self._bucket(odds)), 1)
+                np.add.at(self.seen.reshape(-1), (256 * y.astype(np.int64) + node[at : at + STEP]) * BUCKETS + self._bucket(odds), 1.0)
 
     def log10_probabilities(self, words: list[bytes]) -> np.ndarray:
         """The logarithm of each word's probability of being spelt so."""
         spelt = Bits.of(words)
         total = np.zeros(len(spelt.data))
+        ones, often = self.seen[1].ravel(), self.seen.sum(axis=0).ravel() + 8
         for bit, value, node, slots in spelt.steps(self.slot_bits):
             inputs, gate = self._inputs(slots, None)
-            odds = (self.weights[bit][gate].T * inputs).sum(axis=0)
+            odds = self._odds(self.weights[bit], gate, inputs)
             bucket = self._bucket(odds)
             mixed = 1 / (1 + np.exp(-odds))
-            seen = self.seen[:, node, bucket]
-            one = (mixed + (seen[1] + 8 * mixed) / (seen.sum(axis=0) + 8)) / 2
-            total += np.log10(np.clip(np.where(value == 1, one, 1 - one), 1e-9, 1))
+            place = node * BUCKETS + bucket
+            one = (mixed + (ones[place] + 8 * mixed) / often[place]) / 2
+            total += np.log10(np.clip(np.abs(one - (1 - value)), 1e-9, 1))
         return np.add.reduceat(total, spelt.starts)
 
 
-def train(words: DataFrame, different: int) -> Mixer:
-    """A spelling model of all the ``different`` words that were counted. Tasks learn on their own; their weights are averaged."""
-    slot_bits = min(MOST_SLOT_BITS, max(LEAST_SLOT_BITS, (max(different, 1) // 8).bit_length()))
-    tables = words.sparkSession.sparkContext.broadcast(_tables(words, slot_bits))
+def _learnt(rows: DataFrame, mixer: Mixer | TextMixer, learn: Callable[[Mixer | TextMixer, pa.RecordBatch], None]) -> Mixer | TextMixer:
+    """The mixer after it has learnt from all rows. Tasks learn on their own; their weights are averaged."""
+    begun = rows.sparkSession.sparkContext.broadcast(mixer)
 
-    def learn(batches):
-        mixer, n = Mixer(tables.value), 0
+    def learn_all(batches):
+        own, n = copy(begun.value), 0
+        own.weights, own.seen = own.weights.copy(), own.seen.copy()
         for batch in batches:
             if batch.num_rows:
-                mixer.learn(batch.column(0).to_pylist())
+                learn(own, batch)
                 n += batch.num_rows
-        values = np.concatenate([n * mixer.weights.ravel(), mixer.seen.ravel(), [n]])
+        values = np.concatenate([n * own.weights.ravel(), own.seen.ravel(), [n]])
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values))), pa.array(values)], names=["at", "value"])
 
-    learnt = words.select("word").mapInArrow(learn, "at long, value double").groupBy("at").agg(F.sum("value").alias("value"))
-    mixer = Mixer(tables.value)
     values = np.zeros(mixer.weights.size + mixer.seen.size + 1)
-    for row in learnt.collect():  # as many as the model has weights and outcomes
+    for row in rows.mapInArrow(learn_all, "at long, value double").groupBy("at").agg(F.sum("value").alias("value")).collect():  # as many as the model has weights and outcomes
         values[row["at"]] = row["value"]
     if values[-1]:
         mixer.weights = values[: mixer.weights.size].reshape(mixer.weights.shape) / values[-1]
@@ -215,6 +228,34 @@ def train(words: DataFrame, different: int) -> Mixer:
     return mixer
 
 
+def train(words: DataFrame, different: int) -> Mixer:
+    """A spelling model of all the ``different`` words that were counted."""
+    slot_bits = min(MOST_SLOT_BITS, max(LEAST_SLOT_BITS, (max(different, 1) // 8).bit_length()))
+    return _learnt(words.select("word"), Mixer(_tables(words, slot_bits)), lambda mixer, batch: mixer.learn(batch.column(0).to_pylist()))
+
+
+def _numbers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The words' numbers of several texts, one after the other, and where each text starts."""
+    data = texts.to_pylist()
+    return np.frombuffer(b"".join(data), np.int32), np.cumsum([0, *(len(x) // 4 for x in data[:-1])])
+
+
+def train_on_texts(texts: DataFrame, tree: WordTree, tokens: int) -> TextMixer:
+    """A model of what follows which words, from texts given by their words' numbers."""
+    slot_bits = min(MOST_TEXT_SLOT_BITS, max(LEAST_SLOT_BITS, (2 * tokens).bit_length()))
+
+    def count(table: np.ndarray, batch: pa.RecordBatch) -> None:
+        for part in sliced([batch]):
+            count_bits(table.reshape(len(WORD_ORDERS), -1), tree, *_numbers(part.column(0)))
+
+    def learn(mixer: TextMixer, batch: pa.RecordBatch) -> None:
+        for part in sliced([batch]):
+            mixer.learn(*_numbers(part.column(0)))
+
+    tables = _added_up(texts, len(WORD_ORDERS) * 2 << slot_bits, count)
+    return _learnt(texts, TextMixer(tree, tables.reshape(len(WORD_ORDERS), -1)), learn)
+
+
 def score_documents(documents: DataFrame) -> DataFrame:
     """The log10 probability of every whole text under a model learnt from six sevenths of them.
 
@@ -225,75 +266,77 @@ def score_documents(documents: DataFrame) -> DataFrame:
     columns are ignored.
     """
     spark = documents.sparkSession
-    language = F.col("lang").cast("string") if "lang" in documents.columns else F.lit(None).cast("string")
-    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), language.alias("lang"))
-    frequent = texts.where("lang is not null").groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES)
+    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     counted = scratch(spark, "word-counts")
-    count_words(texts, [row["lang"] for row in frequent.collect()]).write.parquet(counted)
-    counts = spark.read.parquet(counted).withColumn("n", F.aggregate("counts", F.lit(0).cast("long"), lambda x, y: x + y))
+    count_words(texts).write.parquet(counted)
+    counts = spark.read.parquet(counted)
     learnt = counts.where("n > 0")
     tokens, different, once = learnt.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1)).first()
-    by_language = np.array([row["n"] for row in counts.select(F.posexplode("counts").alias("kind", "n")).groupBy("kind").agg(F.sum("n").alias("n")).orderBy("kind").collect()] or [0])
     model = spark.sparkContext.broadcast(train(learnt, different))
     anew = min(max(once, 1) / max(tokens, 2), 0.5) if tokens else 1.0
 
-    def score(batches):
+    def share(batches):
         for batch in batches:
             if batch.num_rows:
-                n = batch.column(1).to_numpy()
-                own = batch.column(2).flatten().to_numpy().reshape(len(n), -1)
-                share = (1 - SHARED) * own / np.maximum(by_language, 1) + SHARED * n[:, None] / max(tokens, 1)
                 spelt = anew * 10 ** model.value.log10_probabilities(batch.column(0).to_pylist())
-                values = np.log10(np.maximum((1 - anew) * share + spelt[:, None], 1e-300)).astype(np.float32)
-                packed = pa.FixedSizeListArray.from_arrays(pa.array(values.ravel()), values.shape[1]).cast(pa.list_(pa.float32()))
-                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), packed], names=["word", "n", "log10_p"])
-
-    scored = scratch(spark, "word-scores")
-    counts.select("word", "n", "counts").mapInArrow(score, "word binary, n long, log10_p array<float>").write.parquet(scored)
-    scores = spark.read.parquet(scored)
-    common = scores.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toArrow().combine_chunks()
-    log10_p = np.array(common.column(2).combine_chunks().flatten().to_numpy(), dtype=np.float64).reshape(common.num_rows, len(by_language))
+                values = np.log10(np.maximum((1 - anew) * batch.column(1).to_numpy() / max(tokens, 1) + spelt, 1e-300))
+                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(values)], names=["word", "n", "log10_p"])
+
+    shared = scratch(spark, "word-shares")
+    counts.select("word", "n").mapInArrow(share, "word binary, n long, log10_p double").write.parquet(shared)
+    delete_scratch(spark, counted)
+    shares = spark.read.parquet(shared)
+    common = shares.where("n > 0").orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toArrow()
+    log10_p = common.column(2).to_numpy().copy()
+    own_shares = 10 ** log10_p[:PREDICTED_WORDS]
+    others = max(1 - own_shares.sum(), 1e-12)
+    tree = WordTree(np.append(own_shares, others))
+    log10_p -= math.log10(others)
+    log10_p[:PREDICTED_WORDS] = 0
     at_hand = spark.sparkContext.broadcast((common.column(0).to_pylist(), common.column(1).to_numpy(), log10_p))
 
-    def add_up(batches):
+    def number(batches):
         words, n, log10_p = at_hand.value
         place = {word: at for at, word in enumerate(words)}
-        known, base = np.append(n > 0, False), np.append(np.log10((n + 1) / (tokens + different + 1)), 0.0)
-        values = np.vstack([log10_p, np.zeros(log10_p.shape[1])])
+        base, values = np.append(np.log10((n + 1) / (tokens + different + 1)), 0.0), np.append(log10_p, 0.0)
         part, row = TaskContext.get().partitionId() << 40, 0
-        for batch in batches:
+        for batch in sliced(batches):
             found = []
             for doc_id, text in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1))):
                 own = [*text.lower().split(), END]
-                at = np.fromiter(map(place.get, own, repeat(-1)), np.int64, len(own))
-                rare = Counter([own[x] for x in np.flatnonzero(at < 0).tolist()])
-                times = np.bincount(at + 1, minlength=1)  # words that aren't at hand come first
-                used = np.flatnonzero(times)
-                value = times[used] @ values[used - 1]
-                found.append((part + row, doc_id, is_held_out(doc_id), len(own), len(text), int(known[at].sum()), float(base[at].sum()), value.tolist(), [{"word": w, "times": x} for w, x in rare.items()]))
+                at = np.fromiter(map(place.get, own, repeat(len(words))), np.int32, len(own))
+                rare = Counter([own[x] for x in np.flatnonzero(at == len(words)).tolist()])
+                known = len(own) - sum(rare.values())
+                found.append((part + row, doc_id, is_held_out(doc_id), len(own), len(text), known, float(base[at].sum()), float(values[at].sum()), at.tobytes(), [{"word": w, "times": x} for w, x in rare.items()]))
                 row += 1
-            yield pa.RecordBatch.from_arrays([pa.array(x, y) for x, y in zip(list(zip(*found)) or [()] * 9, types)], names=names)
+            yield pa.RecordBatch.from_arrays([pa.array(x, y) for x, y in zip(list(zip(*found)) or [()] * 10, types)], names=names)
 
     rare_type = pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int64())]))
-    names = ["row", "doc_id", "held_out", "n_tokens", "n_bytes", "known", "base", "value", "rare"]
-    types = [pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.float64()), rare_type]
-    schema = "row long, doc_id long, held_out boolean, n_tokens long, n_bytes long, known long, base double, value array<double>, rare array<struct<word: binary, times: long>>"
-    summed = scratch(spark, "text-scores")
-    texts.mapInArrow(add_up, schema).write.parquet(summed)
-    sums = spark.read.parquet(summed)
-
-    kinds, times = range(len(by_language)), F.col("times")
-    rare = sums.select("row", F.inline("rare")).join(scores, "word")
+    names = ["row", "doc_id", "held_out", "n_tokens", "n_bytes", "known", "base", "value", "numbers", "rare"]
+    types = [pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.binary(), rare_type]
+    schema = "row long, doc_id long, held_out boolean, n_tokens long, n_bytes long, known long, base double, value double, numbers binary, rare array<struct<word: binary, times: long>>"
+    numbered = scratch(spark, "numbered-texts")
+    texts.mapInArrow(number, schema).write.parquet(numbered)
+    sums = spark.read.parquet(numbered)
+    mixer = spark.sparkContext.broadcast(train_on_texts(sums.where("not held_out").select("numbers"), tree, tokens))
+
+    def predict(batches):
+        for batch in sliced(batches):
+            if batch.num_rows:
+                words, starts = _numbers(batch.column(8))
+                predicted = np.add.reduceat(mixer.value.log10_probabilities(words, starts), starts)
+                yield pa.RecordBatch.from_arrays([*batch.columns[:7], pa.array(batch.column(7).to_numpy() + predicted)], names=names[:8])
+
+    predicted = sums.select(*names[:9]).mapInArrow(predict, schema[: schema.index(", numbers")])
+    times = F.col("times")
+    rare = sums.select("row", F.inline("rare")).join(shares, "word")
     rare = rare.groupBy("row").agg(
         F.sum(F.when(F.col("n") > 0, times).otherwise(0)).alias("rare_known"),
         F.sum(times * F.log10((F.col("n") + 1) / F.lit(float(tokens + different + 1)))).alias("rare_base"),
-        *[F.sum(times * F.get("log10_p", F.lit(kind))).alias(f"rare_{kind}") for kind in kinds],
+        F.sum(times * (F.col("log10_p") - math.log10(others))).alias("rare_value"),
     )
-    values = F.array(*[F.get("value", F.lit(kind)) + F.coalesce(f"rare_{kind}", F.lit(0.0)) for kind in kinds])
-    added = sums.drop("rare").join(rare, "row", "left").withColumn("values", values).withColumn("best", F.array_max("values"))
-    weighed = F.aggregate("values", F.lit(0.0), lambda total, x: total + F.pow(F.lit(10.0), x - F.col("best")))
-    total = F.col("best") + F.log10(weighed / len(by_language))
-    return added.select(
+    total = F.col("value") + F.coalesce("rare_value", F.lit(0.0))
+    return predicted.join(rare, "row", "left").select(
         "doc_id",
         "held_out",
         "n_tokens",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+import random
 from collections import Counter
 
 import numpy as np
@@ -12,6 +13,7 @@ from snapdelta.llm.chat import conversation_digests, format_conversations
 from snapdelta.llm.language_model import is_held_out, score_documents
 from snapdelta.llm.licenses import TEMPLATES, scan_licenses
 from snapdelta.llm.quality_rules import FEATURES, apply_rules, learn_rules, text_statistics
+from snapdelta.llm.word_contexts import TextMixer, WordTree, count_bits
 
 
 def test_conversations_read_back_exactly(spark):
@@ -98,3 +100,32 @@ def test_scores_count_words_exactly_and_are_probabilities(spark):
         assert math.isclose(row["base_score"], sum(math.log10((counts[x] + 1) / (total + different + 1)) for x in own))
         assert -1000 < row["score"] < 0
     assert score_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_scores_depend_on_the_words_before(spark):
+    rng = random.Random(4)
+    words = [f"w{n}" for n in range(40)]
+    follower = dict(zip(words, rng.sample(words, 40)))
+    texts = []
+    for _ in range(300):
+        text = [rng.choice(words)]
+        while len(text) < 60:
+            text.append(follower[text[-1]] if rng.random() < 0.9 else rng.choice(words))
+        texts += [text, rng.sample(text, 60)]
+    documents = [(n, " ".join(text)) for n, text in enumerate(texts)]
+    scores = {row["doc_id"]: row for row in score_documents(spark.createDataFrame(documents, "doc_id long, text string")).collect()}
+    pairs = [(scores[n], scores[n + 1]) for n in range(0, len(texts), 2)]
+    assert all(math.isclose(one["base_score"], other["base_score"]) for one, other in pairs)
+    assert all(one["score"] > other["score"] + 5 for one, other in pairs)
+    assert all(row["score"] > row["base_score"] for row in scores.values() if row["held_out"] and row["doc_id"] % 2 == 0)
+
+
+def test_probabilities_of_the_next_word_add_up_to_one():
+    rng = np.random.default_rng(2)
+    tree = WordTree(np.array([0.4, 0.2, 0.15, 0.1, 0.1, 0.05]))
+    words, tables = rng.integers(0, 6, 5000).astype(np.int32), np.zeros((2, 2 << 14), np.float32)
+    count_bits(tables, tree, words, np.array([0, 2500]))
+    mixer = TextMixer(tree, tables)
+    mixer.learn(words, np.array([0, 2500]))
+    texts = np.array([[1, 3, n] for n in range(6)], np.int32).ravel()
+    assert math.isclose(sum(10 ** mixer.log10_probabilities(texts, np.arange(0, 18, 3))[2::3]), 1, rel_tol=1e-6)
