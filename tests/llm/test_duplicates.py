@@ -8,7 +8,7 @@ import numpy as np
 
 from snapdelta.llm.components import closer_stars, connected_components
 from snapdelta.llm.embedding_links import link_embeddings
-from snapdelta.llm.passages import remove_passages, repeated_passages, without_repeated_passages
+from snapdelta.llm.passages import joined_texts, paragraph_keys, paragraph_marks, remove_passages, repeated_passages, without_repeated_passages
 from snapdelta.llm.simhash import close_fingerprints, fingerprint, near_duplicates
 
 
@@ -148,3 +148,20 @@ def test_long_common_texts_are_compared_in_parts(spark):
     documents = spark.createDataFrame([(0, " ".join(words)), (1, " ".join(edited)), (2, "again and again " * 3000)], "doc_id long, text string")
     assert [tuple(r)[:4] for r in repeated_passages(documents).collect()] == [(1, 0, 7000, 0)]
     assert repeated_passages(documents.limit(0)).collect() == []
+
+
+def test_texts_hashed_together_keep_their_own_paragraphs():
+    rng = random.Random(6)
+    texts = [" ".join(rng.choices("abcdefghij", k=n)).encode() for n in (0, 49, 50, 51, 300, 1, 120, 50)]
+    ((_, words, bounds),) = joined_texts(texts)
+    marks = paragraph_marks(words, bounds)
+    keys, places = paragraph_keys(words, marks[2], marks[3] + bounds[marks[1]], marks[4] + bounds[marks[1]])
+    expected_marks, expected_keys = [], []
+    for n, text in enumerate(texts):
+        ((_, own_words, own_bounds),) = joined_texts([text])
+        own = paragraph_marks(own_words, own_bounds)
+        expected_marks += [(row[0], n, *row[2:]) for row in own.T.tolist()]
+        expected_keys += [(key, place + int(bounds[n])) for key, place in zip(*(x.tolist() for x in paragraph_keys(own_words, *own[2:])))]
+    assert {n for _, n, *_ in expected_marks} == {2, 3, 4, 6, 7}
+    assert sorted(map(tuple, marks.T.tolist())) == sorted(expected_marks)
+    assert sorted(zip(keys.tolist(), places.tolist())) == sorted(expected_keys)
